@@ -55,14 +55,14 @@ def minhash_signature(terms, num_hashes: int):
 
 
 def near_duplicate_pairs(
-    term_sets: DataFrame, threshold: float = 0.5, bands: int = 20, rows: int = 5
+    term_sets: DataFrame, threshold: float = 0.5, bands: int = 8, rows: int = 4
 ) -> DataFrame:
     """``file_a, file_b, jaccard`` for document pairs whose term sets
     (column ``terms``, distinct, non-empty) have Jaccard similarity at least
     ``threshold``, found by MinHash banding (``bands`` x ``rows`` hashes).
 
-    With 20 bands of 5 rows a pair of Jaccard 0.8 becomes a candidate with
-    probability 1 - (1 - 0.8^5)^20 > 0.9996.  Candidates are verified
+    With 8 bands of 4 rows a pair of Jaccard 0.8 becomes a candidate with
+    probability 1 - (1 - 0.8^4)^8 > 0.985.  Candidates are verified
     exactly, so no returned pair is below the threshold.
     """
     sets = term_sets.where(F.size("terms") > 0).select("file_name", "terms")

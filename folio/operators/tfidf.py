@@ -13,6 +13,7 @@ shuffle, with map-side partial aggregation first.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,10 +103,16 @@ def document_vectors(weights: DataFrame, corpus: DataFrame) -> DataFrame:
     )
 
 
-def tfidf_model(corpus: DataFrame):
-    """Terms, tf, idf and weights of a corpus, as a dict of DataFrames."""
+def tfidf_model(corpus: DataFrame, persist: bool = False):
+    """Terms, tf, idf and weights of a corpus, as a dict of DataFrames.
+
+    With ``persist`` the term frequencies are kept (memory, then disk) for
+    callers that read them more than once.
+    """
     terms = content_terms(corpus)
     tf = term_frequency(terms)
+    if persist:
+        tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
     idf = inverse_document_frequency(document_frequency(tf), corpus)
     weights = tfidf_weights(tf, idf)
     return {"terms": terms, "tf": tf, "idf": idf, "weights": weights}

@@ -18,7 +18,7 @@ from folio.operators import similarity as sim
 from folio.operators import sketches
 from folio.operators import tfidf as tt
 from folio.plans.catalog import CATALOG_CTE, CORPUS_CTE, catalog, corpus, ebooks, read_corpus
-from folio.sources.tables import check_unique_file_names, read_table
+from folio.sources.tables import check_unique_file_names, read_table, visible_files
 from folio.workspace import scratch_path
 
 log = logging.getLogger("folio")
@@ -159,9 +159,12 @@ SELECT file_name, group_file FROM norm JOIN groups USING (b) WHERE n > 1"""
 
 
 # ---------------------------------------------------------------- building blocks
-def _model(spark: SparkSession, data_dir: str):
+def _model(spark: SparkSession, data_dir: str, reuse: bool = False):
+    """Corpus, tf, idf, weights and norms.  With ``reuse`` the term
+    frequencies are kept in executor memory (spilling to disk), because the
+    job reads them for several results."""
     docs = corpus(spark, data_dir)
-    model = tt.tfidf_model(docs)
+    model = tt.tfidf_model(docs, persist=reuse)
     model["corpus"] = docs
     model["norms"] = tt.document_norms(model["weights"], docs)
     return model
@@ -229,10 +232,10 @@ def similar_books_to_target(spark: SparkSession, data_dir: str, target: str = DE
     ``target``; logs the document count and vocabulary size."""
     listing = ebooks(spark, data_dir)
     check_unique_file_names(listing)
-    m = _model(spark, data_dir)
+    m = _model(spark, data_dir, reuse=True)
     sim.require_document(m["corpus"], target)
-    stats = m["corpus"].agg(F.count("*")).first()[0], m["idf"].agg(F.count("*")).first()[0]
-    log.info("documents: %d, vocabulary: %d", *stats)
+    n_docs = visible_files(listing, ("file_name",)).count()
+    log.info("documents: %d, vocabulary: %d", n_docs, m["idf"].count())
     return sim.top_similar(sim.cosine_to_target(m["weights"], m["norms"], target), k)
 
 
@@ -276,7 +279,7 @@ def similarity_request_answers(spark: SparkSession, data_dir: str, output_dir: s
     quarantine table (``<output_dir>/quarantine``) with their reason."""
     out = output_dir or scratch_path(spark, "request-answers")
     requests = read_table(spark, data_dir, "similarity_requests")
-    m = _model(spark, data_dir)
+    m = _model(spark, data_dir, reuse=True)
     sim.request_validation(requests, m["corpus"]).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return sim.answer_requests(m["weights"], m["norms"], m["corpus"], requests)
 
