@@ -10,8 +10,11 @@ pairs of the corpus.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 _WS = r"[ \t\n\x0B\f\r]"
 
@@ -44,14 +47,31 @@ def duplicate_bodies(bodies: DataFrame) -> DataFrame:
     return keyed.join(groups, ["_digest", "_len"]).select("file_name", "group_file")
 
 
+def _signature_udf(num_hashes: int, seed: int = 11):
+    rng = np.random.default_rng(seed)
+    # Multiply-shift hashing: odd 64-bit multipliers and offsets, top 32 bits.
+    mult = (rng.integers(0, 2**63, num_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)).reshape(-1, 1)
+    add = rng.integers(0, 2**63, num_hashes, dtype=np.uint64).reshape(-1, 1)
+
+    @pandas_udf("array<bigint>")
+    def signatures(hashes: pd.Series) -> pd.Series:
+        out = []
+        for values in hashes:
+            x = np.asarray(values, dtype=np.int64).view(np.uint64).reshape(1, -1)
+            out.append(((mult * x + add) >> np.uint64(32)).min(axis=1).astype(np.int64))
+        return pd.Series(out)
+
+    return signatures
+
+
 def minhash_signature(terms, num_hashes: int):
-    """Array of ``num_hashes`` MinHash values of a term array: for each i,
-    the minimum over the terms of a 64-bit hash of (i, term).  Evaluated per
-    row, so signatures need no shuffle."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-        lambda i: F.array_min(F.transform(terms, lambda t: F.xxhash64(i, t))),
-    )
+    """Array of ``num_hashes`` MinHash values of a non-empty term array.
+
+    Each term is hashed once by Spark's ``xxhash64``; the ``num_hashes``
+    permutations are applied to that array in one vectorised step per
+    document, so the per-term work stays in native code.
+    """
+    return _signature_udf(num_hashes)(F.transform(terms, lambda t: F.xxhash64(t)))
 
 
 def near_duplicate_pairs(

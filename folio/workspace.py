@@ -51,5 +51,10 @@ def checkpoint_every(df: DataFrame, step: int, interval: int = CHECKPOINT_INTERV
     """
     if step % interval == 0:
         workspace_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        # Cache first: the checkpoint write then reads the cached blocks
+        # instead of running the plan a second time.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        saved = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return saved
     return df.persist(StorageLevel.MEMORY_AND_DISK)
