@@ -150,10 +150,9 @@ def metadata_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     out = output_dir or scratch_path(spark, "metadata-report")
     listing = ebooks(spark, data_dir)
-    check_unique_file_names(listing)
+    log.info("documents: %d", check_unique_file_names(listing))
     cat.extract_metadata(_read_corpus(listing)).write.mode("errorifexists").parquet(f"{out}/catalog")
     written = spark.read.parquet(f"{out}/catalog")
-    log.info("documents: %d", written.count())
     tables = {
         "books_per_year": cat.books_per_year(written),
         "language_counts": cat.language_counts(written),

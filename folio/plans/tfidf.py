@@ -18,7 +18,7 @@ from folio.operators import similarity as sim
 from folio.operators import sketches
 from folio.operators import tfidf as tt
 from folio.plans.catalog import CATALOG_CTE, CORPUS_CTE, catalog, corpus, ebooks, read_corpus
-from folio.sources.tables import check_unique_file_names, read_table, visible_files
+from folio.sources.tables import check_unique_file_names, read_table
 from folio.workspace import scratch_path
 
 log = logging.getLogger("folio")
@@ -230,11 +230,9 @@ def cosine_to_target(spark: SparkSession, data_dir: str, target: str = DEFAULT_T
 def similar_books_to_target(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, k: int = 5) -> DataFrame:
     """Whole TF-IDF job: the ``k`` documents most cosine-similar to
     ``target``; logs the document count and vocabulary size."""
-    listing = ebooks(spark, data_dir)
-    check_unique_file_names(listing)
+    n_docs = check_unique_file_names(ebooks(spark, data_dir))
     m = _model(spark, data_dir, reuse=True)
     sim.require_document(m["corpus"], target)
-    n_docs = visible_files(listing, ("file_name",)).count()
     log.info("documents: %d, vocabulary: %d", n_docs, m["idf"].count())
     return sim.top_similar(sim.cosine_to_target(m["weights"], m["norms"], target), k)
 

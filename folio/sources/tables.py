@@ -66,15 +66,28 @@ def duplicate_file_names(ebooks: DataFrame) -> DataFrame:
     )
 
 
-def check_unique_file_names(ebooks: DataFrame) -> None:
-    """Raise ``ValueError`` if two distinct visible files share a name.
+def check_unique_file_names(ebooks: DataFrame) -> int:
+    """Raise ``ValueError`` if two distinct visible files share a name, and
+    return the number of distinct visible files.
 
     Documents are keyed by file name, so a clash would silently merge two
-    books.
+    books.  One aggregation over the two name columns gives both answers.
     """
-    clash = duplicate_file_names(ebooks).limit(1).collect()
-    if clash:
-        raise ValueError(f"file name {clash[0]['file_name']!r} names more than one file")
+    per_name = (
+        ebooks.where(is_visible())
+        .select("path", "file_name")
+        .distinct()
+        .groupBy("file_name")
+        .agg(F.count("*").alias("paths"))
+    )
+    row = per_name.agg(
+        F.count("*").alias("files"),
+        F.max_by("file_name", "paths").alias("name"),
+        F.max("paths").alias("paths"),
+    ).first()
+    if row["paths"] is not None and row["paths"] > 1:
+        raise ValueError(f"file name {row['name']!r} names more than one file")
+    return int(row["files"])
 
 
 def read_lines(text_lines: DataFrame) -> DataFrame:

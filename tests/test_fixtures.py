@@ -207,3 +207,21 @@ def test_edge_counts_by_window(spark):
         edges = graph.influence_edges(years, w)
         authors = edges.select("author1").union(edges.select("author2")).distinct().count()
         assert rows[w] == (edges.count(), authors)
+
+
+def test_file_name_check_counts_files_and_rejects_clashes(spark):
+    from folio.sources.tables import check_unique_file_names, read_corpus
+
+    # Made-up listing: a repeated row, a hidden draft and an empty file.
+    rows = [
+        ("lib/1/1.txt", "1.txt", "one"),
+        ("lib/1/1.txt", "1.txt", "one"),
+        ("lib/2/2.txt", "2.txt", ""),
+        ("lib/2/_draft.txt", "_draft.txt", "draft"),
+    ]
+    listing = spark.createDataFrame(rows, "path string, file_name string, text string")
+    assert check_unique_file_names(listing) == 2
+    assert sorted(tuple(r) for r in read_corpus(listing).collect()) == [("1.txt", "one"), ("2.txt", "")]
+    clash = listing.unionByName(spark.createDataFrame([("other/1.txt", "1.txt", "x")], listing.schema))
+    with pytest.raises(ValueError):
+        check_unique_file_names(clash)
