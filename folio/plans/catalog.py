@@ -21,7 +21,7 @@ from folio.workspace import scratch_path
 
 log = logging.getLogger("folio")
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results
 CORPUS_CTE = """corpus AS (
   SELECT DISTINCT file_name, coalesce(text, '') AS text FROM ebooks
   WHERE NOT (starts_with(file_name, '_') OR starts_with(file_name, '.'))

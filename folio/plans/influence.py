@@ -23,7 +23,7 @@ log = logging.getLogger("folio")
 DEFAULT_WINDOW = 5
 DEFAULT_SOURCE = "Anonymous"
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results
 EDGES_CTE = (
     CATALOG_CTE
     + """,

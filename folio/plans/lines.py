@@ -21,7 +21,7 @@ from folio.workspace import scratch_path
 
 log = logging.getLogger("folio")
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results
 LINE_TOKENS_CTE = r"""lines AS (SELECT DISTINCT file_name, byte_offset, line FROM text_lines),
 pieces AS (
   SELECT file_name, byte_offset, line,

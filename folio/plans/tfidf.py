@@ -25,7 +25,7 @@ log = logging.getLogger("folio")
 
 DEFAULT_TARGET = "10.txt"
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the same results
 _STOP_LIST = ", ".join(f"'{w}'" for w in STOP_WORDS)
 TERMS_CTE = (
     CORPUS_CTE
