@@ -84,6 +84,12 @@ class TextEncoder:
         packed = ids.tobytes()
         self.words.update(zip(new, (packed[a:b] for a, b in zip([0, *ends], ends)), strict=True))
 
+    @staticmethod
+    def _plain(word: str) -> bool:
+        """Whether the word is normalised and lower-casing it is a matter of
+        single letters."""
+        return "Σ" not in word and word.lower().isalpha() and unicodedata.is_normalized("NFC", word)
+
     def _learn(self, pieces: Iterable[str]) -> None:
         """A run of letters and then punctuation is a word and a mark to the
         tokenizer; any other piece is encoded whole."""
@@ -93,7 +99,7 @@ class TextEncoder:
             if (
                 self.by_word
                 and word.isalpha()
-                and (word.isascii() or "Σ" not in word and unicodedata.is_normalized("NFC", word))
+                and (word.isascii() or self._plain(word))
             ):
                 mark = piece[len(word) :]
                 parts.append((piece, word.lower(), mark))
