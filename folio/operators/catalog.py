@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.headers import HEADER_FIELDS, header_field, normalize_space, release_year
+from folio.sources.tables import is_visible
 
 CATALOG_COLUMNS = ["file_name", "title", "author", "release_date", "language", "encoding", "release_year"]
 
@@ -30,6 +31,16 @@ def extract_metadata(corpus: DataFrame, fields=HEADER_FIELDS, text_col: str = "t
     return catalog.select("file_name", *names, *(["release_year"] if "release_date" in names else []), *keep)
 
 
+def listing_catalog(ebooks: DataFrame, fields=HEADER_FIELDS) -> DataFrame:
+    """Catalog of an ``ebooks`` listing, one row per distinct visible file.
+
+    Repeated listings are removed after the headers are read, so that only
+    the short fields are shuffled and never a book's text.
+    """
+    files = ebooks.where(is_visible()).withColumn("text", F.coalesce("text", F.lit("")))
+    return extract_metadata(files, fields).dropDuplicates(["file_name"])
+
+
 def books_per_year(catalog: DataFrame) -> DataFrame:
     """``release_year, count`` for documents with a known year."""
     return catalog.where(F.col("release_year").isNotNull()).groupBy("release_year").agg(

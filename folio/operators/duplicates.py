@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-_WS = r"[ \t\n\x0B\f\r]"
+_WS = " \t\n\x0b\f\r"
 
 
 def normalized_body(body):
     """Body with CRLF and CR turned into LF and outer white space removed."""
     unified = F.regexp_replace(body, r"\r\n|\r", "\n")
-    return F.regexp_replace(unified, rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(unified, F.lit(_WS))
 
 
 def duplicate_bodies(bodies: DataFrame) -> DataFrame:

@@ -45,10 +45,11 @@ def _misra_gries(counters: int):
             counts = batch["item"].value_counts()
             summary = summary.add(counts, fill_value=0)
             if len(summary) > counters:
-                # Subtract the (m+1)-th largest count and keep positives: the
-                # mergeable Misra-Gries step, error at most T / (m + 1).
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
+                # Subtract the (m+1)-th largest count: the mergeable
+                # Misra-Gries step, error at most T / (m + 1).  Items that
+                # tie with it stay at 0 while there is room for them.
+                largest = summary.nlargest(counters + 1)
+                summary = largest.iloc[:-1] - largest.iloc[-1]
         yield pd.DataFrame({"item": summary.index.astype(object), "estimate": summary.values.astype("int64")})
 
     return summarize

@@ -123,7 +123,7 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header catalog of the corpus, one row per document."""
-    return cat.extract_metadata(corpus(spark, data_dir))
+    return cat.listing_catalog(ebooks(spark, data_dir))
 
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def metadata_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = output_dir or scratch_path(spark, "metadata-report")
     listing = ebooks(spark, data_dir)
     log.info("documents: %d", check_unique_file_names(listing))
-    cat.extract_metadata(_read_corpus(listing)).write.mode("errorifexists").parquet(f"{out}/catalog")
+    cat.listing_catalog(listing).write.mode("errorifexists").parquet(f"{out}/catalog")
     written = spark.read.parquet(f"{out}/catalog")
     tables = {
         "books_per_year": cat.books_per_year(written),
@@ -206,11 +206,13 @@ def header_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def valid_author_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with an author and a release year; logs their number."""
+    """Documents with an author and a release year.
+
+    Their number is reported as the observed metric ``valid_books`` of the job
+    that reads the result.
+    """
     valid = cat.valid_author_books(catalog(spark, data_dir))
-    if log.isEnabledFor(logging.INFO):
-        log.info("valid books: %d", valid.count())
-    return valid
+    return valid.observe("valid_books", F.count(F.lit(1)).alias("rows"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from folio.operators import catalog as cat
 from folio.operators import graph
 from folio.plans.catalog import CATALOG_CTE, catalog, ebooks
-from folio.sources.tables import check_unique_file_names, read_corpus
+from folio.sources.tables import check_unique_file_names
 from folio.workspace import checkpoint_every
 
 log = logging.getLogger("folio")
@@ -141,7 +141,7 @@ def author_influence_report(spark: SparkSession, data_dir: str, window: int = DE
     authors by in- and out-degree, returns the top ``k`` by total degree."""
     listing = ebooks(spark, data_dir)
     check_unique_file_names(listing)
-    valid = cat.valid_author_books(cat.extract_metadata(read_corpus(listing)))
+    valid = cat.valid_author_books(cat.listing_catalog(listing))
     valid = checkpoint_every(valid, 0)
     log.info("valid books: %d", valid.count())
     degrees = checkpoint_every(graph.degrees(graph.influence_edges(graph.author_years(valid), window)), 0)

@@ -91,15 +91,16 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_job(spark: SparkSession, lines: DataFrame, output_path: str) -> DataFrame:
     """Whole word-count job: count the tokens of ``lines`` and write the
     sorted ``word<TAB>count`` listing to ``output_path`` (which must not
-    exist).  Returns the listing read back from the output."""
-    counts = wc.word_count(wc.whitespace_tokens(lines, keys=()))
+    exist).  Returns the counts themselves, kept from the same run; a text
+    reader would drop a byte-order mark that starts a word."""
+    counts = wc.word_count(wc.whitespace_tokens(lines, keys=())).persist()
     files.write_counts_tsv(counts, output_path)
-    return files.read_counts_tsv(spark, output_path)
+    return counts
 
 
 def word_count_tsv(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Word count of the distinct lines of ``text_lines``, written as a
-    sorted TSV listing; returns the listing as written."""
+    sorted TSV listing; returns the counts."""
     out = output_path or scratch_path(spark, "word-count")
     return word_count_job(spark, _lines(spark, data_dir), out)
 

@@ -24,16 +24,15 @@ def workspace_dir(spark: SparkSession) -> str:
 
     Raises ``RuntimeError`` on a cluster where it is not configured.
     """
+    context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_KEY, None)
-    if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="folio-checkpoints-")
-        spark.conf.set(CHECKPOINT_KEY, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    if context.getCheckpointDir() is None:
+        if not path:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
+            path = tempfile.mkdtemp(prefix="folio-checkpoints-")
+        context.setCheckpointDir(path)
+    return path or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

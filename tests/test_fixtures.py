@@ -27,15 +27,15 @@ def _books(spark, rows):
 
 
 def test_whitespace_tokens_keep_leading_and_empty(spark):
-    lines = _lines(spark, ["Hello Folio Hello", "", "   ", "  Hello, world  ", "a\tB", "\x0bx\x0c", "a b"])
+    lines = _lines(spark, ["Snow over snow fields", "", "   ", "  Snow; thaw  ", "a\tB", "\x0bx\x0c", "a b"])
     tokens = wc.whitespace_tokens(lines)
     got = {}
     for r in tokens.collect():
         got.setdefault(r.byte_offset, []).append((r.position, r.word))
-    assert [w for _, w in sorted(got[0])] == ["hello", "folio", "hello"]
+    assert [w for _, w in sorted(got[0])] == ["snow", "over", "snow", "fields"]
     assert [w for _, w in sorted(got[1])] == [""]
     assert 2 not in got
-    assert sorted(got[3]) == [(0, ""), (1, "hello,"), (2, "world")]
+    assert sorted(got[3]) == [(0, ""), (1, "snow;"), (2, "thaw")]
     assert [w for _, w in sorted(got[4])] == ["a", "b"]
     assert [w for _, w in sorted(got[5])] == ["", "x"]
     # A no-break space is not white space.
@@ -43,9 +43,9 @@ def test_whitespace_tokens_keep_leading_and_empty(spark):
 
 
 def test_word_count_fixture(spark):
-    lines = _lines(spark, ["Hello Folio Hello", "", "   ", "  Hello, world  ", "a\tB"])
+    lines = _lines(spark, ["Snow over snow fields", "", "   ", "  Snow; thaw  ", "a\tB"])
     counts = sorted((r.word, r["count"]) for r in wc.word_count(wc.whitespace_tokens(lines)).collect())
-    assert counts == [("", 2), ("a", 1), ("b", 1), ("folio", 1), ("hello", 2), ("hello,", 1), ("world", 1)]
+    assert counts == [("", 2), ("a", 1), ("b", 1), ("fields", 1), ("over", 1), ("snow", 2), ("snow;", 1), ("thaw", 1)]
 
 
 def test_top_words_ties_by_byte_order(spark):
