@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+SLICE_BYTES = 1 << 20  # hashing takes some forty times the text's memory
+
 
 def _bytes_by_row(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.large_binary())])

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.llm.batches import read_table, text_slices
-from folio.llm.grams import presence
+from folio.llm.grams import SLICE_BYTES, presence
 
 ORDERS = (1, 2, 3, 4)
 BITS = 13
@@ -85,7 +85,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel, column: str =
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([*model.languages, UNDETERMINED])
-        for batch in text_slices(batches, column, max_rows=ROWS):
+        for batch in text_slices(batches, column, SLICE_BYTES, ROWS):
             texts = batch.column(column)
             known = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             best = np.full(len(texts), len(model.languages))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.batches import read_table, text_slices
-from folio.llm.grams import counts, unit_rows
+from folio.llm.grams import SLICE_BYTES, counts, unit_rows
 from folio.llm.language import held_out, labelled_sample
 
 ORDERS = (2, 3)
@@ -55,7 +55,7 @@ def _document_frequencies(documents: DataFrame) -> tuple[int, np.ndarray]:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, found = 0, np.zeros(1 << BITS, np.int64)
-        for batch in text_slices(batches, max_rows=ROWS):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES, max_rows=ROWS):
             rows += batch.num_rows
             found += (counts(batch.column(0), ORDERS, BITS) > 0).sum(axis=0)
         yield pa.RecordBatch.from_pydict({"cell": np.arange(-1, len(found)), "n": np.append(rows, found)})
@@ -97,7 +97,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_rows=ROWS):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES, max_rows=ROWS):
             scores = pa.array(model.scores(pc.fill_null(batch.column("text"), "")).astype(np.float64))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "quality_score"])
 

@@ -19,8 +19,8 @@ import numpy as np
 
 ID_BYTES = 4  # ids are little-endian unsigned 32-bit integers
 _SEPARATORS = "\x1c\x1d\x1e\x1f"  # str.split() cuts here, tokenizers don't
-_PIECES_KEPT = 600_000  # held in memory by each Python worker
-_WORDS_KEPT = 600_000
+_PIECES_KEPT = 400_000  # held in memory by each Python worker
+_WORDS_KEPT = 400_000
 
 
 def default_tokenizer() -> str:
@@ -140,6 +140,13 @@ class TextEncoder:
         return packed
 
 
+    def forget(self) -> None:
+        """Free the cache.  Call it when a task ends: its Python worker lives
+        on and may next run work that needs the memory."""
+        self.pieces.clear()
+        self.words.clear()
+
+
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> TextEncoder:
     """One encoder for all tasks that a Python worker runs."""
