@@ -43,10 +43,16 @@ class LanguageModel:
 
 def labelled_sample(labelled: DataFrame, label: str, per_label: int) -> DataFrame:
     """At most ``per_label`` rows of each label, ``text`` and ``label``, chosen
-    by a hash of the text, so alike however the table is split."""
-    chosen = F.row_number().over(Window.partitionBy(label).orderBy("key"))
-    keys = labelled.select(label, F.xxhash64("text").alias("key")).distinct()
-    picked = keys.withColumn("n", chosen).where(F.col("n") <= per_label).select(label, "key")
+    by a hash of the text, so alike however the table is split.
+
+    The first choice is made in 16 parts of each label, so that no task orders
+    all rows of a frequent one.
+    """
+    picked = labelled.select(label, F.xxhash64("text").alias("key")).distinct().withColumn("part", F.pmod("key", F.lit(16)))
+    for parts in (["part"], []):
+        order = F.row_number().over(Window.partitionBy(label, *parts).orderBy("key"))
+        picked = picked.withColumn("n", order).where(F.col("n") <= per_label)
+    picked = picked.select(label, "key")
     rows = labelled.select(label, "text", F.xxhash64("text").alias("key"))
     # A few hundred keys for each label.
     return rows.join(F.broadcast(picked), [label, "key"]).dropDuplicates([label, "key"]).select("text", label)
