@@ -41,21 +41,22 @@ class LanguageModel:
         return presence(pc.utf8_lower(pc.fill_null(texts, "")), ORDERS, BITS) @ self.weights
 
 
-def labelled_sample(labelled: DataFrame, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each label, ``text`` and ``label``, chosen
-    by a hash of the text, so alike however the table is split.
+def labelled_sample(labelled: DataFrame, texts: DataFrame, label: str, per_label: int) -> DataFrame:
+    """``text`` and ``label`` of at most ``per_label`` texts of each label.
 
-    The first choice is made in 16 parts of each label, so that no task orders
-    all rows of a frequent one.
+    ``labelled`` has the label and ``key``, the ``xxhash64`` of the text in
+    ``texts``.  The choice is made by key, so it doesn't depend on how the table
+    is split, and first in 16 parts of each label, so that no task orders all
+    rows of a frequent one.  Texts are only read for the rows chosen.
     """
-    picked = labelled.select(label, F.xxhash64("text").alias("key")).distinct().withColumn("part", F.pmod("key", F.lit(16)))
+    picked = labelled.select(label, "key").distinct().withColumn("part", F.pmod("key", F.lit(16)))
     for parts in (["part"], []):
         order = F.row_number().over(Window.partitionBy(label, *parts).orderBy("key"))
         picked = picked.withColumn("n", order).where(F.col("n") <= per_label)
-    picked = picked.select(label, "key")
-    rows = labelled.select(label, "text", F.xxhash64("text").alias("key"))
-    # A few hundred keys for each label.
-    return rows.join(F.broadcast(picked), [label, "key"]).dropDuplicates([label, "key"]).select("text", label)
+    rows = texts.select("text", F.xxhash64("text").alias("key"))
+    # A bounded number of keys for each label.
+    found = rows.join(F.broadcast(picked.select(label, "key")), "key")
+    return found.dropDuplicates([label, "key"]).select("text", label)
 
 
 def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
@@ -65,7 +66,8 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -
     each language.
     """
     known = labelled.where("lang is not null and text is not null")
-    sample = sorted(map(tuple, labelled_sample(known, "lang", per_language).collect()))
+    keys = known.select("lang", F.xxhash64("text").alias("key"))
+    sample = sorted(map(tuple, labelled_sample(keys, known, "lang", per_language).collect()))
     languages = sorted({lang for _, lang in sample})
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32))

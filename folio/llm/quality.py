@@ -65,16 +65,18 @@ def _document_frequencies(documents: DataFrame) -> tuple[int, np.ndarray]:
     return by_cell.get(-1, 0), np.array([by_cell.get(i, 0) for i in range(1 << BITS)])
 
 
-def fit_quality(documents: DataFrame, labelled: DataFrame, per_label: int = TEXTS_PER_LABEL) -> QualityModel:
-    """Learn from ``text`` and ``quality`` (0 or 1) of ``labelled``, at most
-    ``per_label`` texts of each; rarity counts over all ``documents``."""
+def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL) -> QualityModel:
+    """Learn from the texts of ``documents`` that ``labels`` (``doc_id`` and
+    ``quality``, 0 or 1) covers, at most ``per_label`` of each; rarity counts
+    over all ``documents``."""
     total, frequency = _document_frequencies(documents)
     rarity = np.log((1 + total) / (1 + frequency)).astype(np.float32)
-    known = labelled.where("quality is not null and text is not null")
-    sample = sorted(map(tuple, labelled_sample(known, "quality", per_label).collect()))
-    labels = np.array([label for _, label in sample], np.float64)
+    known = documents.where("text is not null")
+    keys = known.select("doc_id", F.xxhash64("text").alias("key")).join(labels.where("quality is not null"), "doc_id")
+    sample = sorted(map(tuple, labelled_sample(keys, known, "quality", per_label).collect()))
+    marks = np.array([label for _, label in sample], np.float64)
     if not sample:
-        return QualityModel(np.zeros((1 << BITS, 1)), np.zeros((0, 1)), labels)
+        return QualityModel(np.zeros((1 << BITS, 1)), np.zeros((0, 1)), marks)
     texts = pa.array([text for text, _ in sample], pa.string())
     blocks = [np.log1p(counts(texts.slice(at, ROWS), ORDERS, BITS)) for at in range(0, len(texts), ROWS)]
     rows = unit_rows(np.concatenate(blocks) * rarity)
@@ -84,7 +86,7 @@ def fit_quality(documents: DataFrame, labelled: DataFrame, per_label: int = TEXT
         basis, _ = np.linalg.qr(rows.T @ basis)
         basis, _ = np.linalg.qr(rows @ basis)
     directions = np.linalg.svd(basis.T @ rows, full_matrices=False)[2][:DIMENSIONS]
-    model = QualityModel((rarity[:, None] * directions.T).astype(np.float32), np.zeros((0, 1)), labels)
+    model = QualityModel((rarity[:, None] * directions.T).astype(np.float32), np.zeros((0, 1)), marks)
     model.voters = np.concatenate([model.vectors(texts.slice(at, ROWS)) for at in range(0, len(texts), ROWS)])
     return model
 
@@ -110,7 +112,7 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select(F.col("doc_id").cast("long"), "text")
     labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").cast("long"), "quality")
     tested = held_out(5, 0)
-    model = fit_quality(documents, documents.join(labels.where(~tested), "doc_id"))
+    model = fit_quality(documents, labels.where(~tested))
     found = score_quality(documents.withColumn("held_out", tested), model)
     return found.select(
         "doc_id",

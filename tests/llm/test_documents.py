@@ -118,7 +118,7 @@ def test_quality_held_out(spark, make_documents, odd_rows):
     rows = [(i, t if g else t.upper().replace(" ", "!! ")) for i, (t, g) in enumerate(zip(texts, good))]
     documents = make_documents(rows)
     labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)], "doc_id long, quality int")
-    model = quality.fit_quality(documents, documents.join(labels, "doc_id").where("doc_id < 200"))
+    model = quality.fit_quality(documents, labels.where("doc_id < 200"))
     scores = {r.doc_id: r.quality_score for r in quality.score_quality(documents, model).collect()}
     assert all((scores[i] >= 0.5) == good[i] for i in range(200, 300))
     assert all(0 <= r.quality_score <= 1 for r in quality.score_quality(make_documents(odd_rows), model).collect())
