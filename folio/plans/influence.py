@@ -103,37 +103,33 @@ def _years(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.author_years(_valid(spark, data_dir))
 
 
-def _edges(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
-    return graph.influence_edges(_years(spark, data_dir), window)
-
-
 # ---------------------------------------------------------------- queries
 def author_active_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return _years(spark, data_dir)
 
 
 def influence_edges(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
-    return _edges(spark, data_dir, window)
+    return graph.influence_edges(_years(spark, data_dir), window)
 
 
-def author_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.out_degree(_edges(spark, data_dir))
+def author_degrees(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
+    return graph.degrees(_years(spark, data_dir), window)
 
 
-def author_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.in_degree(_edges(spark, data_dir))
+def author_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return author_degrees(spark, data_dir).where("out_degree > 0").select("author", "out_degree")
 
 
-def author_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.degrees(_edges(spark, data_dir))
+def author_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return author_degrees(spark, data_dir).where("in_degree > 0").select("author", "in_degree")
 
 
 def top_authors_in_degree(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return graph.top_authors(graph.in_degree(_edges(spark, data_dir)), "in_degree", k)
+    return graph.top_authors(author_in_degree(spark, data_dir), "in_degree", k)
 
 
 def top_authors_out_degree(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return graph.top_authors(graph.out_degree(_edges(spark, data_dir)), "out_degree", k)
+    return graph.top_authors(author_out_degree(spark, data_dir), "out_degree", k)
 
 
 def author_influence_report(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW, k: int = 10) -> DataFrame:
@@ -144,7 +140,7 @@ def author_influence_report(spark: SparkSession, data_dir: str, window: int = DE
     valid = cat.valid_author_books(cat.listing_catalog(listing))
     valid = checkpoint_every(valid, 0)
     log.info("valid books: %d", valid.count())
-    degrees = checkpoint_every(graph.degrees(graph.influence_edges(graph.author_years(valid), window)), 0)
+    degrees = checkpoint_every(graph.degrees(graph.author_years(valid), window), 0)
     for by in ("in_degree", "out_degree"):
         top = graph.top_authors(degrees.select("author", by), by, 5).collect()
         log.info("top authors by %s: %s", by, [(r[0], r[1]) for r in top])
@@ -152,7 +148,7 @@ def author_influence_report(spark: SparkSession, data_dir: str, window: int = DE
 
 
 def reciprocal_influence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.reciprocal_pairs(_edges(spark, data_dir))
+    return graph.reciprocal_pairs(_years(spark, data_dir))
 
 
 def influence_edge_counts_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,16 +156,16 @@ def influence_edge_counts_by_window(spark: SparkSession, data_dir: str) -> DataF
 
 
 def two_hop_influence_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.two_hop_reach(_edges(spark, data_dir))
+    return graph.two_hop_reach(_years(spark, data_dir))
 
 
 def author_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.pagerank(checkpoint_every(_edges(spark, data_dir), 0))
+    return graph.pagerank(_years(spark, data_dir))
 
 
 def influence_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.weak_components(checkpoint_every(_edges(spark, data_dir), 0))
+    return graph.weak_components(_years(spark, data_dir))
 
 
 def influence_hop_distance(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
-    return graph.hop_distance(checkpoint_every(_edges(spark, data_dir), 0), source)
+    return graph.hop_distance(_years(spark, data_dir), source)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from folio.operators import allpairs, graph, sketches
+from folio.operators import allpairs, sketches
 from folio.operators import wordcount as wc
 from folio.plans import catalog, influence, lines, models, neighbours, tfidf
 from folio.sources import files
@@ -259,7 +259,6 @@ def test_corpus_lines_split_rules(spark):
 
 
 def test_degrees_sum_to_edge_count(spark, small):
-    edges = influence.influence_edges(spark, small)
-    n = edges.count()
-    sums = graph.degrees(edges).agg(F.sum("in_degree"), F.sum("out_degree")).first()
+    n = influence.influence_edges(spark, small).count()
+    sums = influence.author_degrees(spark, small).agg(F.sum("in_degree"), F.sum("out_degree")).first()
     assert tuple(sums) == (n, n)

@@ -187,12 +187,12 @@ def test_influence_edges_and_degrees(spark):
     assert sorted(tuple(r) for r in edges.collect()) == [
         ("A", "B"), ("A", "C"), ("A", "D"), ("B", "A"), ("B", "C"), ("B", "D"), ("C", "E"), ("D", "E"),
     ]
-    degrees = sorted(tuple(r) for r in graph.degrees(edges).collect())
+    degrees = sorted(tuple(r) for r in graph.degrees(_valid_years(spark), 5).collect())
     assert degrees == [("A", 1, 3, 4), ("B", 1, 3, 4), ("C", 2, 1, 3), ("D", 2, 1, 3), ("E", 2, 0, 2)]
-    assert [tuple(r) for r in graph.top_authors(graph.degrees(edges), "total_degree", 3).collect()] == [
+    assert [tuple(r) for r in graph.top_authors(graph.degrees(_valid_years(spark), 5), "total_degree", 3).collect()] == [
         ("A", 1, 3, 4), ("B", 1, 3, 4), ("C", 2, 1, 3),
     ]
-    assert sorted(tuple(r) for r in graph.reciprocal_pairs(edges).collect()) == [("A", "B")]
+    assert sorted(tuple(r) for r in graph.reciprocal_pairs(_valid_years(spark), 5).collect()) == [("A", "B")]
 
 
 def test_window_must_be_positive(spark):
