@@ -49,3 +49,13 @@ def normalize_space(value: Column) -> Column:
     collapsed = F.regexp_replace(value, r"(?U)\s+", " ")
     trimmed = F.regexp_replace(collapsed, r"^ | $", "")
     return F.when(trimmed != "", trimmed)
+
+
+def person_name(author: Column) -> Column:
+    """An author's name for comparison: white space normalized, 'Last, First'
+    turned into 'First Last', lower-cased."""
+    name = F.coalesce(normalize_space(author), F.lit(""))
+    parts = F.transform(F.split(name, ","), lambda part: F.trim(part))
+    last, first = F.get(parts, F.lit(0)), F.get(parts, F.lit(1))
+    two_parts = (F.size(parts) == 2) & (last != "") & (first != "")
+    return F.lower(F.when(two_parts, F.concat_ws(" ", first, last)).otherwise(name))

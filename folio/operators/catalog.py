@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.functions.headers import HEADER_FIELDS, header_field, normalize_space, release_year
+from folio.functions.headers import HEADER_FIELDS, header_field, normalize_space, person_name, release_year
 from folio.sources.tables import is_visible
 
 CATALOG_COLUMNS = ["file_name", "title", "author", "release_date", "language", "encoding", "release_year"]
@@ -114,6 +114,19 @@ def author_book_counts(catalog: DataFrame) -> DataFrame:
     )
 
 
+def author_aliases(book_counts: DataFrame) -> DataFrame:
+    """``author, preferred, name_books`` for ``author, books`` rows.
+
+    Spellings that differ in white space, case or the order of 'Last, First'
+    are one name; the one with the most books is preferred, ties by author.
+    """
+    named = book_counts.select("author", "books", person_name(F.col("author")).alias("name"))
+    names = named.groupBy("name").agg(
+        F.min(F.struct(-F.col("books"), "author")).getField("author").alias("preferred"), F.sum("books").alias("name_books")
+    )
+    return named.join(names, "name").select("author", "preferred", "name_books")
+
+
 def normalize_catalog(catalog: DataFrame) -> DataFrame:
     """Catalog with white space normalized, '' as NULL, language and encoding
     lower-cased and the release year recomputed from the normalized date."""

@@ -33,6 +33,12 @@ def content_tokens(bodies: DataFrame, pattern: str = CONTENT_TOKEN_PATTERN) -> D
     ).select("file_name", F.col("position").cast("int").alias("position"), "term")
 
 
+def inverted_index(tokens: DataFrame) -> DataFrame:
+    """``term, file_name, positions``: the ascending positions of each term in
+    each document."""
+    return tokens.groupBy("term", "file_name").agg(F.array_sort(F.collect_list("position")).alias("positions"))
+
+
 def remove_stop_words(tokens: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     """Tokens without stop words; every other occurrence is kept."""
     return tokens.where(~F.col("term").isin(list(stop_words)))

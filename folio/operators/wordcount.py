@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.text import keeps_leading_empty, split_lines, whitespace_split
+from folio.workspace import checkpoint_every
 
 
 def whitespace_tokens(lines: DataFrame, line_col: str = "line", keys=("file_name", "byte_offset")) -> DataFrame:
@@ -43,6 +44,24 @@ def word_count_per_file(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("file_name", "word").agg(F.count("*").alias("count"))
 
 
+def collocations(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``word_1, word_2, count, lift`` for all pairs of neighbouring tokens of
+    a line, empty tokens aside.
+
+    ``lift`` compares the count with the one expected if second words did not
+    depend on first words.
+    """
+    words = lines.select(F.filter(whitespace_split(F.col(line_col)), lambda w: w != "").alias("w")).where(F.size("w") > 1)
+    first, second = (F.slice("w", F.lit(start), F.size("w") - 1) for start in (1, 2))
+    pairs = words.select(F.inline(F.arrays_zip(first, second))).toDF("word_1", "word_2")
+    counts = checkpoint_every(pairs.groupBy("word_1", "word_2").agg(F.count("*").alias("count")), 0)
+    firsts = counts.groupBy("word_1").agg(F.sum("count").alias("_first"))
+    seconds = counts.groupBy("word_2").agg(F.sum("count").alias("_second"))
+    total = counts.agg(F.sum("count").cast("double")).scalar()
+    lift = F.col("count") * total / (F.col("_first").cast("double") * F.col("_second"))
+    return counts.join(firsts, "word_1").join(seconds, "word_2").select("word_1", "word_2", "count", lift.alias("lift"))
+
+
 def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words, ties by word in byte order, ranked 1..k.
 

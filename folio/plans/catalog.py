@@ -89,6 +89,17 @@ GROUP BY ROLLUP (release_year, language)"""
 AUTHOR_BOOK_COUNTS_SQL = f"""WITH {CATALOG_CTE}
 SELECT author, count(*)::BIGINT AS books, min(release_year) AS first_year, max(release_year) AS last_year
 FROM catalog WHERE author <> '' GROUP BY author"""
+AUTHOR_ALIASES_SQL = f"""WITH {CATALOG_CTE},
+books AS (SELECT author, count(*)::BIGINT AS books FROM catalog WHERE author <> '' GROUP BY author),
+spaced AS (
+  SELECT *, trim(regexp_replace(author,
+    '[\\s\\x0B\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+', ' ', 'g')) AS s
+  FROM books
+),
+named AS (SELECT author, books, lower(regexp_replace(s, '^ *([^,]*[^, ]) *, *([^, ][^,]*)$', '\\2 \\1')) AS name FROM spaced)
+SELECT author, first_value(author) OVER (PARTITION BY name ORDER BY books DESC, author COLLATE "C") AS preferred,
+       (sum(books) OVER (PARTITION BY name))::BIGINT AS name_books
+FROM named"""
 HEADER_QUARANTINE_SQL = f"""WITH {CATALOG_CTE}
 SELECT file_name, list_filter([CASE WHEN title = '' THEN 'no_title' END,
                                CASE WHEN author = '' THEN 'no_author' END,
@@ -148,8 +159,13 @@ def metadata_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``average_title_length`` and ``missing_metadata`` under ``output_dir``
     (a fresh workspace folder by default).
     """
+    return report_metadata(ebooks(spark, data_dir), output_dir)
+
+
+def report_metadata(listing: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """``metadata_report`` for any listing with ``path, file_name, text``."""
+    spark = listing.sparkSession
     out = output_dir or scratch_path(spark, "metadata-report")
-    listing = ebooks(spark, data_dir)
     log.info("documents: %d", check_unique_file_names(listing))
     cat.listing_catalog(listing).write.mode("errorifexists").parquet(f"{out}/catalog")
     written = spark.read.parquet(f"{out}/catalog")
@@ -193,6 +209,12 @@ def author_book_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.author_book_counts(catalog(spark, data_dir))
 
 
+def author_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``author, preferred, name_books``: the preferred spelling of every
+    author's name, and the books under all its spellings."""
+    return cat.author_aliases(author_book_counts(spark, data_dir))
+
+
 def catalog_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.normalize_catalog(catalog(spark, data_dir))
 

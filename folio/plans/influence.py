@@ -135,7 +135,12 @@ def top_authors_out_degree(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 def author_influence_report(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW, k: int = 10) -> DataFrame:
     """Whole influence job: logs the number of valid books and the top
     authors by in- and out-degree, returns the top ``k`` by total degree."""
-    listing = ebooks(spark, data_dir)
+    return report_influence(ebooks(spark, data_dir), window, k)
+
+
+def report_influence(listing: DataFrame, window: int = DEFAULT_WINDOW, k: int = 10) -> DataFrame:
+    """``author_influence_report`` for any listing with ``path, file_name,
+    text``."""
     check_unique_file_names(listing)
     valid = cat.valid_author_books(cat.listing_catalog(listing))
     valid = checkpoint_every(valid, 0)

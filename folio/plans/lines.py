@@ -34,6 +34,16 @@ tokens AS (
   WHERE parts[pos] <> '' OR (pos = 1 AND (line = '' OR regexp_matches(line, '[^\t\n\x0B\f\r ]')))
 )"""
 
+WORD_COLLOCATIONS_SQL = f"""WITH {LINE_TOKENS_CTE},
+pairs AS (
+  SELECT word AS word_1, lead(word) OVER (PARTITION BY file_name, byte_offset ORDER BY position) AS word_2
+  FROM tokens WHERE word <> ''
+),
+counts AS (SELECT word_1, word_2, count(*)::BIGINT AS count FROM pairs WHERE word_2 IS NOT NULL GROUP BY 1, 2)
+SELECT word_1, word_2, count,
+       count::DOUBLE * (sum(count) OVER ())
+         / ((sum(count) OVER (PARTITION BY word_1))::DOUBLE * (sum(count) OVER (PARTITION BY word_2))) AS lift
+FROM counts"""
 READ_TEXT_LINES_SQL = "SELECT DISTINCT file_name, byte_offset, line FROM text_lines"
 REREAD_LINE_REPORT_SQL = """SELECT file_name, byte_offset, count(*)::BIGINT AS copies
 FROM text_lines GROUP BY file_name, byte_offset HAVING count(*) > 1"""
@@ -88,6 +98,12 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.word_count(wc.whitespace_tokens(_lines(spark, data_dir)))
 
 
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word_1, word_2, count, lift``: neighbouring words of a line, and how
+    much more often they stand together than by chance."""
+    return wc.collocations(_lines(spark, data_dir))
+
+
 def word_count_job(spark: SparkSession, lines: DataFrame, output_path: str) -> DataFrame:
     """Whole word-count job: count the tokens of ``lines`` and write the
     sorted ``word<TAB>count`` listing to ``output_path`` (which must not

@@ -17,8 +17,8 @@ from folio.operators import catalog as cat
 from folio.operators import similarity as sim
 from folio.operators import sketches
 from folio.operators import tfidf as tt
-from folio.plans.catalog import CATALOG_CTE, CORPUS_CTE, catalog, corpus, ebooks, read_corpus
-from folio.sources.tables import check_unique_file_names, read_table
+from folio.plans.catalog import CATALOG_CTE, CORPUS_CTE, catalog, corpus, ebooks
+from folio.sources.tables import check_unique_file_names, read_corpus, read_table
 from folio.workspace import scratch_path
 
 log = logging.getLogger("folio")
@@ -60,6 +60,8 @@ norms AS (
 
 STRIP_BOILERPLATE_SQL = f"WITH {TERMS_CTE} SELECT file_name, body FROM bodies"
 CONTENT_TOKENS_SQL = f"WITH {TERMS_CTE} SELECT file_name, position, term FROM tokens"
+INVERTED_INDEX_SQL = f"""WITH {TERMS_CTE}
+SELECT term, file_name, list(position ORDER BY position) AS positions FROM tokens GROUP BY term, file_name"""
 CONTENT_TERMS_SQL = f"WITH {TERMS_CTE} SELECT file_name, position, term FROM terms"
 TERM_FREQUENCY_SQL = f"WITH {TERMS_CTE} SELECT file_name, term, term_count::BIGINT, tf FROM tf"
 DOCUMENT_FREQUENCY_SQL = f"WITH {TERMS_CTE} SELECT term, df FROM dfs"
@@ -160,10 +162,13 @@ SELECT file_name, group_file FROM norm JOIN groups USING (b) WHERE n > 1"""
 
 # ---------------------------------------------------------------- building blocks
 def _model(spark: SparkSession, data_dir: str, reuse: bool = False):
+    return corpus_model(corpus(spark, data_dir), reuse)
+
+
+def corpus_model(docs: DataFrame, reuse: bool = False):
     """Corpus, tf, idf, weights and norms.  With ``reuse`` the term
     frequencies are kept in executor memory (spilling to disk), because the
     job reads them for several results."""
-    docs = corpus(spark, data_dir)
     model = tt.tfidf_model(docs, persist=reuse)
     model["corpus"] = docs
     model["norms"] = tt.document_norms(model["weights"], docs)
@@ -179,6 +184,18 @@ def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tt.content_tokens(tt.strip_boilerplate(corpus(spark, data_dir)))
 
 
+def inverted_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write where each word occurs in each book, and return the written table.
+
+    The files are sorted by term, so a filter on ``term`` reads only the parts
+    that can hold it.
+    """
+    out = output_dir or scratch_path(spark, "inverted-index")
+    index = tt.inverted_index(content_tokens(spark, data_dir))
+    index.repartitionByRange("term", "file_name").sortWithinPartitions("term", "file_name").write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def content_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return tt.content_terms(corpus(spark, data_dir))
 
@@ -230,8 +247,14 @@ def cosine_to_target(spark: SparkSession, data_dir: str, target: str = DEFAULT_T
 def similar_books_to_target(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, k: int = 5) -> DataFrame:
     """Whole TF-IDF job: the ``k`` documents most cosine-similar to
     ``target``; logs the document count and vocabulary size."""
-    n_docs = check_unique_file_names(ebooks(spark, data_dir))
-    m = _model(spark, data_dir, reuse=True)
+    return most_similar_books(ebooks(spark, data_dir), target, k)
+
+
+def most_similar_books(listing: DataFrame, target: str = DEFAULT_TARGET, k: int = 5) -> DataFrame:
+    """``similar_books_to_target`` for any listing with ``path, file_name,
+    text``."""
+    n_docs = check_unique_file_names(listing)
+    m = corpus_model(read_corpus(listing), reuse=True)
     sim.require_document(m["corpus"], target)
     log.info("documents: %d, vocabulary: %d", n_docs, m["idf"].count())
     return sim.top_similar(sim.cosine_to_target(m["weights"], m["norms"], target), k)

@@ -262,3 +262,11 @@ def test_degrees_sum_to_edge_count(spark, small):
     n = influence.influence_edges(spark, small).count()
     sums = influence.author_degrees(spark, small).agg(F.sum("in_degree"), F.sum("out_degree")).first()
     assert tuple(sums) == (n, n)
+
+
+def test_topic_terms_name_ten_terms_a_topic(spark):
+    terms = models.topic_terms(spark, sf_dir("sf0.001"), k=3).collect()
+    assert sorted((r["topic"], r["rank"]) for r in terms) == [(t, r) for t in range(3) for r in range(1, 11)]
+    for topic in range(3):
+        weights = [r["weight"] for r in sorted(terms, key=lambda r: r["rank"]) if r["topic"] == topic]
+        assert weights == sorted(weights, reverse=True)
