@@ -12,10 +12,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.functions.text import content_tokens, strip_boilerplate
 from folio.operators import catalog as cat
-from folio.operators import graph
-from folio.plans.catalog import CATALOG_CTE, catalog, ebooks
-from folio.sources.tables import check_unique_file_names
+from folio.operators import graph, quotations
+from folio.plans.catalog import CATALOG_CTE, CORPUS_CTE, catalog, ebooks
+from folio.plans.tfidf import TERMS_CTE
+from folio.sources.tables import check_unique_file_names, is_visible
 from folio.workspace import checkpoint_every
 
 log = logging.getLogger("folio")
@@ -76,6 +78,17 @@ ac AS (SELECT win, count(DISTINCT a)::BIGINT AS authors
        FROM (SELECT win, author1 AS a FROM e UNION ALL SELECT win, author2 FROM e) GROUP BY win)
 SELECT w.win AS "window", coalesce(ec.edges, 0)::BIGINT AS edges, coalesce(ac.authors, 0)::BIGINT AS authors
 FROM w LEFT JOIN ec USING (win) LEFT JOIN ac USING (win)"""
+AUTHOR_QUOTATION_NETWORK_SQL = f"""WITH {CATALOG_CTE}, {TERMS_CTE.split(f"{CORPUS_CTE},", 1)[1]},
+words AS (
+  SELECT author, release_year, regexp_extract_all(lower(body), '[a-z]{{2,}}') AS w
+  FROM bodies JOIN catalog USING (file_name) WHERE author <> '' AND release_year IS NOT NULL
+),
+runs AS (
+  SELECT author, release_year, unnest([array_to_string(w[i:i + 9], ' ') FOR i IN range(1, len(w) - 8)]) AS passage FROM words
+)
+SELECT a.author AS author1, b.author AS author2, count(DISTINCT passage)::BIGINT AS passages
+FROM (SELECT DISTINCT * FROM runs) a JOIN (SELECT DISTINCT * FROM runs) b USING (passage)
+WHERE a.author <> b.author AND a.release_year < b.release_year GROUP BY 1, 2"""
 TWO_HOP_INFLUENCE_REACH_SQL = f"""WITH {EDGES_CTE},
 reach AS (
   SELECT author1, author2 FROM edges
@@ -152,6 +165,19 @@ def report_influence(listing: DataFrame, window: int = DEFAULT_WINDOW, k: int =
     return graph.top_authors(degrees, "total_degree", k)
 
 
+def author_quotation_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``author1, author2, passages``: ten-word passages of an author's books
+    that later books of another author repeat.
+
+    Repeated listings of a book change nothing, so they need no removal and
+    the texts are never shuffled.
+    """
+    files = ebooks(spark, data_dir).where(is_visible())
+    books = cat.extract_metadata(files, keep=("text",)).where((F.col("author") != "") & F.col("release_year").isNotNull())
+    tokens = content_tokens(strip_boilerplate(F.col("text"))).alias("tokens")
+    return quotations.quotation_counts(quotations.passages(books.select("author", "release_year", tokens)))
+
+
 def reciprocal_influence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.reciprocal_pairs(_years(spark, data_dir))
 

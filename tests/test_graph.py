@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import product
 
 import pytest
 
-from folio.operators import graph
+from folio.operators import graph, quotations
 
 WINDOW = 3
 
@@ -94,3 +95,15 @@ def test_no_edges(spark):
     years = spark.createDataFrame([("A", 1900), ("B", 2000)], "author string, release_year int")
     for result in (graph.influence_edges, graph.degrees, graph.pagerank, graph.weak_components, graph.two_hop_reach):
         assert result(years).count() == 0
+
+
+def test_quotations_in_small_blocks(spark, monkeypatch):
+    """Made-up books in which some authors repeat runs of letters."""
+    monkeypatch.setattr(quotations, "AUTHORS_PER_BLOCK", 2)
+    rng = random.Random(9)
+    books = [(f"A{i % 7}", rng.choice([1900, 1901, 1950]), [rng.choice("ab") for _ in range(rng.randrange(12))]) for i in range(20)]
+    held = {(a, y, tuple(t[i : i + 4])) for a, y, t in books for i in range(len(t) - 3)}
+    shared = {(a, b, p) for (a, y, p), (b, z, q) in product(held, held) if p == q and a != b and y < z}
+    table = spark.createDataFrame(books, "author string, release_year int, tokens array<string>")
+    got = quotations.quotation_counts(quotations.passages(table, length=4))
+    assert _rows(got) == {(a, b, n) for (a, b), n in Counter((a, b) for a, b, _ in shared).items()}
