@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from folio.workspace import scratch_path
+
 _WS = " \t\n\x0b\f\r"
 
 
@@ -64,16 +66,6 @@ def _signature_udf(num_hashes: int, seed: int = 11):
     return signatures
 
 
-def minhash_signature(terms, num_hashes: int):
-    """Array of ``num_hashes`` MinHash values of a non-empty term array.
-
-    Each term is hashed once by Spark's ``xxhash64``; the ``num_hashes``
-    permutations are applied to that array in one vectorised step per
-    document, so the per-term work stays in native code.
-    """
-    return _signature_udf(num_hashes)(F.transform(terms, lambda t: F.xxhash64(t)))
-
-
 def near_duplicate_pairs(
     term_sets: DataFrame, threshold: float = 0.5, bands: int = 8, rows: int = 4
 ) -> DataFrame:
@@ -84,20 +76,44 @@ def near_duplicate_pairs(
     With 8 bands of 4 rows a pair of Jaccard 0.8 becomes a candidate with
     probability 1 - (1 - 0.8^4)^8 > 0.985.  Candidates are verified
     exactly, so no returned pair is below the threshold.
+
+    Documents with equal sets form one class, and only classes are compared;
+    their members are paired in the result alone.  Terms are hashed once, and
+    sets of hashes stand for them from then on.
     """
-    sets = term_sets.where(F.size("terms") > 0).select("file_name", "terms")
-    signed = sets.select("file_name", minhash_signature(F.col("terms"), bands * rows).alias("sig"))
-    band_keys = F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
-    buckets = signed.select("file_name", F.posexplode(band_keys).alias("band", "bucket"))
-    a = buckets.select(F.col("file_name").alias("file_a"), "band", "bucket")
-    b = buckets.select(F.col("file_name").alias("file_b"), "band", "bucket")
-    candidates = (
-        a.join(b, ["band", "bucket"]).where(F.col("file_a") < F.col("file_b")).select("file_a", "file_b").distinct()
+    spark = term_sets.sparkSession
+    path = scratch_path(spark, "term-sets")
+    hashes = F.array_sort(F.transform("terms", lambda t: F.xxhash64(t)))
+    same = [F.xxhash64("terms").alias("k1"), F.hash("terms").alias("k2"), F.size("terms").alias("n")]
+    term_sets.where(F.size("terms") > 0).select("file_name", hashes.alias("terms")).select("*", *same).write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets")
+    key = ["k1", "k2", "n"]
+    (
+        sets.groupBy(*key)
+        .agg(F.min("file_name").alias("class"), F.count("*").alias("copies"), F.any_value("terms").alias("terms"))
+        .withColumn("sig", _signature_udf(bands * rows)("terms"))
+        .write.parquet(f"{path}/classes")
     )
+    classes = spark.read.parquet(f"{path}/classes")
+    band_keys = F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
+    buckets = classes.select("class", F.posexplode(band_keys).alias("band", "bucket"))
+    a, b = buckets.withColumnRenamed("class", "class_a"), buckets.withColumnRenamed("class", "class_b")
+    candidates = a.join(b, ["band", "bucket"]).where("class_a < class_b").select("class_a", "class_b").distinct()
     inter = F.size(F.array_intersect("ta", "tb"))
-    return (
-        candidates.join(sets.select(F.col("file_name").alias("file_a"), F.col("terms").alias("ta")), "file_a")
-        .join(sets.select(F.col("file_name").alias("file_b"), F.col("terms").alias("tb")), "file_b")
-        .select("file_a", "file_b", (inter / (F.size("ta") + F.size("tb") - inter)).alias("jaccard"))
+    near = (
+        candidates.join(classes.select(F.col("class").alias("class_a"), F.col("terms").alias("ta")), "class_a")
+        .join(classes.select(F.col("class").alias("class_b"), F.col("terms").alias("tb")), "class_b")
+        .select("class_a", "class_b", (inter / (F.size("ta") + F.size("tb") - inter)).alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
     )
+    equal = classes.where("copies > 1").select(
+        F.col("class").alias("class_a"), F.col("class").alias("class_b"), F.lit(1.0).alias("jaccard")
+    )
+    members = sets.select(*key, "file_name").join(classes.select(*key, "class"), key)
+    return (
+        near.unionByName(equal)
+        .join(members.select(F.col("class").alias("class_a"), F.col("file_name").alias("a")), "class_a")
+        .join(members.select(F.col("class").alias("class_b"), F.col("file_name").alias("b")), "class_b")
+        .where("class_a < class_b or a < b")
+        .select(F.least("a", "b").alias("file_a"), F.greatest("a", "b").alias("file_b"), "jaccard")
+    )

@@ -1,12 +1,7 @@
-"""Shared fixtures: one local Spark session and DuckDB comparison helpers.
-
-``TEST_DATA_DIR`` names the folder that holds the ``sf0.001``, ``sf0.01``
-and ``sf0.1`` table folders.
-"""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -14,14 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="folio-tests-")
@@ -41,39 +28,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 6)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if hasattr(value, "tzinfo") and value is not None and getattr(value, "tzinfo", None) is not None:
-        return value.replace(tzinfo=None)
-    return value
-
-
-def normalized_rows(rows):
-    return sorted((tuple(_norm(v) for v in row) for row in rows), key=repr)
-
-
-def duckdb_rows(sql: str, data_dir: str, tables=("ebooks", "text_lines", "similarity_requests")):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.execute(sql).fetchall()
-
-
-def assert_same_rows(spark_df, sql: str, data_dir: str):
-    got = normalized_rows(spark_df.collect())
-    want = normalized_rows(duckdb_rows(sql, data_dir))
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g!r} != {w!r}"

@@ -13,11 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
-from folio.operators import allpairs, sketches
+from folio.operators import allpairs, duplicates, sketches
 from folio.operators import wordcount as wc
 from folio.plans import catalog, influence, lines, models, neighbours, tfidf
 from folio.sources import files
+from table_checks import sf_dir
 
 
 @pytest.fixture(scope="module")
@@ -156,6 +156,38 @@ def test_minhash_pairs_against_exact_jaccard(spark, small):
     assert STOP_WORDS
 
 
+def test_minhash_pairs_every_copy(spark):
+    rows = [(f"c{i:02}", [f"t{j}" for j in range(30)]) for i in range(12)]
+    rows += [("d", [f"t{j}" for j in range(29)]), ("e", ["other"]), ("f", [])]
+    sets = spark.createDataFrame(rows, "file_name string, terms array<string>")
+    got = {(r.file_a, r.file_b): r.jaccard for r in duplicates.near_duplicate_pairs(sets).collect()}
+    copies = [name for name, _ in rows[:12]]
+    want = {(a, b): 1.0 for a in copies for b in copies if a < b} | {(a, "d"): 29 / 30 for a in copies}
+    assert got == pytest.approx(want)
+
+
+def test_blocks_find_every_pair(spark, monkeypatch):
+    """Many small blocks give what a comparison of all vectors gives."""
+    monkeypatch.setattr(allpairs, "BLOCK_ROWS", 7)
+    vectors = {f"v{i:02}": {t: 1.0 + (i * t) % 5 for t in range(12) if (i + t) % 4 == 0 or t == i % 12} for i in range(40)}
+    table = spark.createDataFrame([(v, f"t{t}", w) for v, e in vectors.items() for t, w in e.items()], "file_name string, term string, w double")
+
+    def cosine(a, b):
+        norm = math.sqrt(sum(w * w for w in a.values()) * sum(w * w for w in b.values()))
+        return sum(w * b.get(t, 0.0) for t, w in a.items()) / norm
+
+    scores = {(a, b): cosine(vectors[a], vectors[b]) for a in vectors for b in vectors if a != b}
+    pairs = {(r.a, r.b): r.similarity for r in allpairs.pairs_above(table, 0.6).collect()}
+    assert pairs == pytest.approx({p: s for p, s in scores.items() if p[0] < p[1] and s >= 0.6})
+    ids = table.select("file_name").distinct()
+    nearest = [(r.file_name, r["rank"], r.neighbour) for r in allpairs.top_k_all(table, ids, 4).collect()]
+    want = []
+    for a in vectors:
+        ranked = sorted((-round(s, 6), b) for (x, b), s in scores.items() if x == a)
+        want += [(a, i + 1, b) for i, (_, b) in enumerate(ranked[:4])]
+    assert sorted(nearest) == want
+
+
 def test_approx_similar_books_against_exact(spark, small):
     scores = {r.file_name: r.similarity for r in tfidf.cosine_to_target(spark, small).collect()}
     exact = sorted(((round(s, 6), n) for n, s in scores.items()), key=lambda x: (-x[0], x[1]))

@@ -10,8 +10,8 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
 from folio.plans import catalog, influence, lines, tfidf
+from table_checks import sf_dir
 
 
 def plan_text(df) -> str:
