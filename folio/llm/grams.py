@@ -19,6 +19,21 @@ def _bytes_by_row(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return letters, np.repeat(np.arange(len(texts)), np.diff(offsets))
 
 
+def pieces(texts: pa.Array, most: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Every text cut into even pieces of at most ``most`` bytes; for each piece
+    the row of its text and its share of it.  An empty text is one piece."""
+    texts = pa.concat_arrays([texts.cast(pa.large_binary())])
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    sizes = np.diff(offsets)
+    n = np.maximum(1, -(-sizes // most))
+    owner = np.repeat(np.arange(len(texts)), n)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+    starts = np.append(offsets[owner] + sizes[owner] * place // n[owner], offsets[-1])
+    share = np.where(sizes[owner] > 0, np.diff(starts) / np.maximum(sizes[owner], 1), 1).astype(np.float32)
+    cut = pa.Array.from_buffers(pa.large_binary(), len(owner), [None, pa.py_buffer(starts), texts.buffers()[2]])
+    return cut, owner, share
+
+
 def hashed_grams(texts: pa.Array, orders: Sequence[int], bits: int) -> Iterator[np.ndarray]:
     """For each order, the cells ``row * 2**bits + hash`` of all sequences of
     that many bytes within one text."""

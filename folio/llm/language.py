@@ -6,6 +6,9 @@ Nyström's method turns similarity to them into features, and ridge regression
 on these gives one score per language.  Because the kernel is linear in the
 sequences, landmarks and regression fold into one matrix, and a batch of
 texts is scored by a single matrix product.
+
+A long text has nearly every short sequence, whatever its language.  It is
+therefore seen as the mean of consecutive pieces, which cover all of it.
 """
 
 from __future__ import annotations
@@ -20,10 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.llm.batches import read_table, text_slices
-from folio.llm.grams import SLICE_BYTES, presence
+from folio.llm.grams import SLICE_BYTES, pieces, presence
 
 ORDERS = (1, 2, 3, 4)
 BITS = 13
+PIECE_BYTES = 4096
 #: Labelled texts of each language that the model is fitted on at most.
 TEXTS_PER_LANGUAGE = 500
 LANDMARKS = 256
@@ -32,13 +36,27 @@ ROWS = 1024  # texts in one matrix product
 UNDETERMINED = "und"
 
 
+def kernel_rows(texts: pa.Array) -> np.ndarray:
+    """For each text the mean of its pieces' sequences, weighted by length."""
+    parts, owner, share = pieces(pc.utf8_lower(pc.fill_null(texts, "")), PIECE_BYTES)
+    if len(parts) == len(texts):
+        return presence(parts, ORDERS, BITS)
+    rows = np.zeros((len(texts), 1 << BITS), np.float32)
+    step = SLICE_BYTES // PIECE_BYTES
+    for at in range(0, len(parts), step):
+        seen = presence(parts.slice(at, step), ORDERS, BITS) * share[at : at + step, None]
+        texts_met, first = np.unique(owner[at : at + step], return_index=True)
+        rows[texts_met] += np.add.reduceat(seen, first)
+    return rows
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # hashed sequences x languages
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return presence(pc.utf8_lower(pc.fill_null(texts, "")), ORDERS, BITS) @ self.weights
+        return kernel_rows(texts) @ self.weights
 
 
 def labelled_sample(labelled: DataFrame, texts: DataFrame, label: str, per_label: int) -> DataFrame:
@@ -71,8 +89,7 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -
     languages = sorted({lang for _, lang in sample})
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32))
-    texts = pc.utf8_lower(pa.array([text for text, _ in sample], pa.string()))
-    rows = presence(texts, ORDERS, BITS)
+    rows = kernel_rows(pa.array([text for text, _ in sample], pa.large_string()))
     target = np.array([[lang == x for x in languages] for _, lang in sample], np.float64)
     chosen = np.random.default_rng(0).permutation(len(rows))[:LANDMARKS]
     landmarks = rows[chosen]

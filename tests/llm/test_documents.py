@@ -111,6 +111,24 @@ def test_language_held_out(make_documents, odd_rows):
     assert {r.lang_pred for r in language.predict_languages(make_documents(rows[:5]), untaught).collect()} == {"und"}
 
 
+def test_language_of_long_texts(make_documents):
+    # Made-up languages: the same letters, each with its own frequencies.
+    rng = random.Random(3)
+    letters = string.ascii_lowercase + " "
+    kinds = {lang: [rng.random() ** 2 + 0.01 for _ in letters] for lang in ("aa", "bb", "cc")}
+
+    def text(lang, n):
+        return "".join(rng.choices(letters, kinds[lang], k=n))
+
+    langs = [lang for lang in kinds for _ in range(60)]
+    model = language.fit_languages(make_documents([(i, text(x, 1000)) for i, x in enumerate(langs)], langs))
+    sizes = (2_000, 50_000, 3_000_000)
+    rows = [((lang, n), text(lang, n)) for lang in kinds for n in sizes]
+    found = language.predict_languages(make_documents([(i, t) for i, (_, t) in enumerate(rows)]), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: lang for i, ((lang, _), _) in enumerate(rows)}
+    assert min(r.lang_score for r in found) > 0.5
+
+
 def test_quality_held_out(spark, make_documents, odd_rows):
     rng = random.Random(8)
     good = [i % 3 > 0 for i in range(300)]
