@@ -232,8 +232,10 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, words: i
                 ["class", "size", "root", "blocks", "block", "shingles"],
             )
 
+    members = members.withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"})
+    same_row = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
     sets = (
-        texts.join(members, ["doc_id", "text_hash"])
+        texts.join(members, same_row)
         .select("class", "size", "root", "blocks", "block", "text")
         .mapInArrow(cut, "class long, size long, root long, blocks int, block int, shingles array<long>")
         .dropDuplicates(["class"])

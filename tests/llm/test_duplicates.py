@@ -63,6 +63,12 @@ def test_near_duplicates_equal_all_pairs(make_documents, odd_rows, monkeypatch):
     assert sum(r.stays for r in found) == len(set(group))
 
 
+def test_near_duplicates_without_an_id(make_documents):
+    text = " ".join(f"word{i}" for i in range(100))
+    found = near_duplicates.near_duplicates(make_documents([(None, text), (1, text + " more")])).collect()
+    assert [(r.n_links, r.class_id) for r in found] == [(1, 1), (1, 1)]
+
+
 def test_near_duplicates_of_an_empty_table(odd):
     assert near_duplicates.near_duplicates(odd.limit(0)).count() == 0
 
