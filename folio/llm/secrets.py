@@ -33,7 +33,9 @@ _PATTERNS = {
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
     "hex": re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}"),
     "opaque": re.compile(r"(?<![A-Za-z0-9+/])(?=[a-z/+]*[A-Z0-9])[A-Za-z0-9+/]{32,}={0,2}"),
-    "account": re.compile(r"""(?:user|login|client_id|account)(?:name)?["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}"""),
+    "account": re.compile(
+        r"""(?:user|login|client_id|account)(?:name)?["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", re.ASCII | re.IGNORECASE
+    ),
     "endpoint": re.compile(r"""(?:https?|postgres|mysql|mongodb|redis|amqp|ftp)://[^\s"'<>]+"""),
 }
 _SECRET, _IDENTIFIER = ("assign", "hex", "opaque"), ("access", "account")

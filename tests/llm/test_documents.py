@@ -83,6 +83,8 @@ def test_secrets(make_documents):
         "é " + "0a" * 12 + " " + "0a" * 11,
         None,
         "",
+        f"DB_USER=admin {opaque}",
+        f"User: admin {opaque}",
     ]
     found = {r.doc_id: [tuple(s) for s in r.secrets] for r in secrets.find_secrets(make_documents(list(enumerate(texts)))).collect()}
     assert found[0] == [("access", 3, 23), ("opaque", 32, 72)]
@@ -90,6 +92,8 @@ def test_secrets(make_documents):
     assert [k for k, _, _ in found[3]] == ["endpoint", "assign"]
     assert found[4] == [("assign", 10, 23), ("assign", 24, 41)]
     assert found[5] == [("hex", 2, 26)]
+    assert found[8] == [("account", 3, 13), ("opaque", 14, 54)]
+    assert found[9] == [("account", 0, 11), ("opaque", 12, 52)]
 
 
 def invented(rng, syllables, n):
