@@ -1,11 +1,10 @@
 """Documents that share most of their word n-grams.
 
 The join has three steps.  Documents with equal sets of n-grams form classes,
-so copies cost nothing further.  Each class then enters a forest of prefix
-tries: a tree's label is a run of MinHash values, and classes that share a
-prefix meet in one node.  Prefixes start long and are shortened until the
-forest finds pairs at the threshold with the wanted probability.  Last, the
-classes that meet are compared exactly.
+so copies cost nothing further.  Classes then meet by MinHash banding: each
+tree hashes a run of minima into one node, and classes with the same run share
+it.  The runs have one length, the longest that finds pairs at the threshold
+with the wanted probability.  Last, the classes that meet are compared exactly.
 
 Every class's n-grams travel once, to the cluster of nodes that it belongs to.
 Clusters are compared in blocks of bounded size, and a block returns sums and
@@ -38,7 +37,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL, longest: int = LONGEST_PREFIX) -> int:
-    """The longest prefix with which ``trees`` tries find a pair at the
+    """The longest run of minima with which ``trees`` bands find a pair at the
     threshold with probability ``recall``; 1 if none does."""
     length = longest
     while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
