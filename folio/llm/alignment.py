@@ -16,10 +16,12 @@ the pairs that it holds, so no table of all pairs is ever sent to a task.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +32,17 @@ from pyspark.sql import functions as F
 from folio.llm.batches import read_table, task_ids, text_slices
 from folio.workspace import scratch_path
 
-BLOCK_BYTES = 16 << 20  # of text whose words are encoded and aligned together
-WORDS_AT_ONCE = 1 << 20  # of a block's documents, when their links are counted
+BLOCK_BYTES = 12 << 20  # of text whose words are encoded and aligned together
+WORDS_AT_ONCE = 1 << 16  # distinct words encoded in one go
 
 #: A space with white space, a control character or nothing beside it.
 _UNSAFE_SPACE = r"(^|[\s\pZ\pC]) | ([\s\pZ\pC]|$)"
+_EDGED_WORD = r"^$|^[\s\pZ\pC]|[\s\pZ\pC]$"
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
+#: Where byte-level tokenizers cut a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _DOCUMENTS = "block long, doc_ids array<long>, counts binary, digests array<string>, sizes binary, places binary, weights binary"
 _BLOCKS = _DOCUMENTS + ", pairs array<struct<a: int, b: int, documents: long>>"
 _PAIR = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("documents", pa.int64())])
@@ -57,32 +63,53 @@ _RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best
 
 class TokenizerPair:
     """A byte-level tokenizer A and a sentencepiece model B, with the bytes of
-    every token."""
+    every token.
+
+    A runs on ranks taken from its definition, which must number tokens in the
+    order of its merges.  That gives the same ids several times faster.
+    """
 
     def __init__(self, definition: str, model: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.a = Tokenizer.from_str(definition)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         # Byte-level vocabularies write each byte as one visible character.
         byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        vocabulary = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.a_sizes = np.array([sum(c in byte_of for c in t) for t in vocabulary])
-        pieces = range(self.b.get_piece_size())
-        self.b_bytes = pa.array(
-            [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i in pieces for p in [self.b.id_to_piece(i)]],
-            pa.binary(),
-        )
-        self.numbers = pa.array([str(i) for i in range(max(len(vocabulary), len(pieces)))])
-
-    def encode(self, words: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
-        a = self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        return _lists([e.ids for e in a]), _lists(self.b.encode(words, num_threads=1))
+        ids = json.loads(definition)["model"]["vocab"]
+        merges = [ids["".join(m if isinstance(m, list) else m.split(" "))] for m in json.loads(definition)["model"]["merges"]]
+        if merges != sorted(merges):
+            raise ValueError("the tokenizer doesn't number its tokens in the order of its merges")
+        merged = set(merges)
+        ranks = {bytes(byte_of[c] for c in t): i for t, i in ids.items() if len(t) == 1 or i in merged}
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.a_sizes = np.zeros(max(ids.values()) + 1, np.int64)
+        self.a_sizes[list(ranks.values())] = [len(t) for t in ranks]
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
+        self.b_bytes = pa.array([bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces])
+        self.numbers = pa.array([str(i) for i in range(max(len(self.a_sizes), len(pieces)))])
+
+    def encode(self, words: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+        """Ids of each word with a space before it.  A gets all words as one
+        text, but for those with white space at an end."""
+        edged = pc.match_substring_regex(words, _EDGED_WORD)
+        plain = words.filter(pc.invert(edged))
+        joined = " ".join(["", *plain.to_pylist()]) if len(plain) else ""
+        ids = self.a.encode_to_numpy(joined, disallowed_special=())
+        ends = np.cumsum(self.a_sizes[ids])
+        words_end = np.cumsum(pc.binary_length(plain).to_numpy() + 1, dtype=np.int64)
+        offsets = np.concatenate([[0], np.searchsorted(ends, words_end, side="right")])
+        a = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+        others = _lists([self.a.encode_ordinary(" " + w) for w in words.filter(edged).to_pylist()])
+        return _in_order(edged, a, others), _lists(self.b.encode(words.to_pylist(), num_threads=1))
+
+
+def _in_order(second: pa.BooleanArray, first_rows: pa.Array, second_rows: pa.Array) -> pa.Array:
+    """The rows of two arrays, with those of the second where ``second`` is true."""
+    order = np.argsort(np.argsort(second.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+    return pa.concat_arrays([first_rows, second_rows]).take(pa.array(order))
 
 
 def _lists(ids: list[list[int]]) -> pa.ListArray:
@@ -112,66 +139,64 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     if plain.type != pa.list_(pa.string()):
         plain = plain.cast(pa.list_(pa.string()))
     others = pa.array([_SAFE_SPACE.split(t) for t in texts.filter(unsafe).to_pylist()], pa.list_(pa.string()))
-    order = np.argsort(np.argsort(unsafe.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
-    return pa.concat_arrays([plain, others]).take(pa.array(order))
+    return _in_order(unsafe, plain, others)
 
 
-class AlignedWords:
+class AlignedWords(NamedTuple):
     """The alignment of distinct words.
 
     ``sizes`` has for each word the tokens of A and of B, the groups and the
-    links; ``shown`` its groups as text; ``pairs`` the distinct linked id pairs
-    as ``a << 32 | b``, and ``of_word`` each word's places in them, with the
-    number of links in ``weights``.  ``lost`` marks words whose bytes B does
-    not give back.
+    links; ``shown`` its groups as text; ``links`` the linked id pairs of the
+    ``word``, as ``a << 32 | b``, and how often each is linked, in order of
+    words.  ``lost`` marks words whose bytes B does not give back.
     """
 
-    def __init__(self, words: pa.Array, tokenizers: TokenizerPair):
-        a, b = tokenizers.encode(words.to_pylist())
-        b_flat, b_word = b.flatten(), pc.list_parent_indices(b).to_numpy()
-        b_bytes = tokenizers.b_bytes.take(b_flat)
-        n_b = pc.list_value_length(b).to_numpy()
-        spaced = pc.binary_join_element_wise(pa.scalar(b" ", pa.large_binary()), words.cast(pa.large_binary()), pa.scalar(b"", pa.large_binary()))
-        back = _joined(b_bytes, _offsets(n_b), b"")
-        self.lost = ~pc.equal(back.cast(pa.large_binary()), spaced).to_numpy(zero_copy_only=False)
-
-        kept_a = ~self.lost[pc.list_parent_indices(a).to_numpy()]
-        a_ids, a_word = a.flatten().to_numpy()[kept_a], pc.list_parent_indices(a).to_numpy()[kept_a]
-        kept_b = ~self.lost[b_word]
-        b_ids, b_word = b_flat.to_numpy()[kept_b], b_word[kept_b]
-        # Without the lost words, both running sums count the same bytes.
-        a_ends = np.cumsum(tokenizers.a_sizes[a_ids])
-        b_ends = np.cumsum(pc.binary_length(b_bytes).to_numpy()[kept_b], dtype=np.int64)
-        common = pa.table({"end": a_ends}).join(pa.table({"end": b_ends}), "end", join_type="inner", use_threads=False)
-        ends = np.unique(common.column("end").to_numpy())
-        a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
-        a_offsets = np.searchsorted(a_group, np.arange(len(ends) + 1))
-        b_offsets = np.searchsorted(b_group, np.arange(len(ends) + 1))
-        word_of_group = a_word[a_offsets[:-1]]
-
-        links = _counted(a_group, a_ids, "a").join(_counted(b_group, b_ids, "b"), "group", join_type="inner", use_threads=False)
-        links = pa.table(
-            {
-                "word": word_of_group[links.column("group").to_numpy()],
-                "pair": links.column("a").to_numpy().astype(np.int64) << 32 | links.column("b").to_numpy(),
-                "links": links.column("n_a").to_numpy() * links.column("n_b").to_numpy(),
-            }
-        )
-        links = links.group_by(["word", "pair"], use_threads=False).aggregate([("links", "sum")]).sort_by("word")
-        word = links.column("word").to_numpy()
-        self.weights = links.column("links_sum").to_numpy()
-        coded = links.column("pair").combine_chunks().dictionary_encode()
-        self.pairs, self.places = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        self.of_word = _offsets(np.bincount(word, minlength=len(words)))
+    sizes: np.ndarray
+    shown: pa.Array
+    links: pa.Table
+    lost: np.ndarray
+
+
+def align_words(words: pa.Array, tokenizers: TokenizerPair) -> AlignedWords:
+    a, b = tokenizers.encode(words)
+    b_bytes = tokenizers.b_bytes.take(b.flatten())
+    spaced = pc.binary_join_element_wise(b" ", words.cast(pa.binary()), b"")
+    back = _joined(b_bytes, _offsets(pc.list_value_length(b).to_numpy()), b"")
+    lost = pc.not_equal(back, spaced).to_numpy(zero_copy_only=False)
+
+    a_word, b_word = pc.list_parent_indices(a).to_numpy(), pc.list_parent_indices(b).to_numpy()
+    kept_a, kept_b = ~lost[a_word], ~lost[b_word]
+    a_ids, a_word = a.flatten().to_numpy()[kept_a], a_word[kept_a]
+    b_ids, b_word = b.flatten().to_numpy()[kept_b], b_word[kept_b]
+    # Without the lost words, both running sums count the same bytes.
+    a_ends = np.cumsum(tokenizers.a_sizes[a_ids])
+    b_ends = np.cumsum(pc.binary_length(b_bytes).to_numpy()[kept_b], dtype=np.int64)
+    common = pa.table({"end": a_ends}).join(pa.table({"end": b_ends}), "end", join_type="inner", use_threads=False)
+    ends = np.sort(common.column("end").to_numpy())
+    a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
+    a_offsets = np.searchsorted(a_group, np.arange(len(ends) + 1))
+    b_offsets = np.searchsorted(b_group, np.arange(len(ends) + 1))
+    word_of_group = a_word[a_offsets[:-1]]
+
+    links = _counted(a_group, a_ids, "a").join(_counted(b_group, b_ids, "b"), "group", join_type="inner", use_threads=False)
+    links = pa.table(
+        {
+            "word": word_of_group[links.column("group").to_numpy()],
+            "pair": links.column("a").to_numpy().astype(np.int64) << 32 | links.column("b").to_numpy(),
+            "links": links.column("n_a").to_numpy() * links.column("n_b").to_numpy(),
+        }
+    )
+    links = links.group_by(["word", "pair"], use_threads=False).aggregate([("links", "sum")]).sort_by("word")
 
-        def by_word(found: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(found, weights, minlength=len(words)).astype(np.int64)
+    def by_word(found: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(found, weights, minlength=len(words)).astype(np.int64)
 
-        groups = by_word(word_of_group)
-        self.sizes = np.stack([by_word(a_word), by_word(b_word), groups, by_word(word, self.weights)])
-        left = _joined(tokenizers.numbers.take(pa.array(a_ids)), a_offsets, ",")
-        right = _joined(tokenizers.numbers.take(pa.array(b_ids)), b_offsets, ",")
-        self.shown = _joined(pc.binary_join_element_wise(left, right, "|"), _offsets(groups), ";")
+    groups = by_word(word_of_group)
+    n_links = by_word(links.column("word").to_numpy(), links.column("links_sum").to_numpy())
+    left = _joined(tokenizers.numbers.take(pa.array(a_ids)), a_offsets, ",")
+    right = _joined(tokenizers.numbers.take(pa.array(b_ids)), b_offsets, ",")
+    shown = _joined(pc.binary_join_element_wise(left, right, "|"), _offsets(groups), ";")
+    return AlignedWords(np.stack([by_word(a_word), by_word(b_word), groups, n_links]), shown, links, lost)
 
 
 def _counted(group: np.ndarray, ids: np.ndarray, name: str) -> pa.Table:
@@ -184,28 +209,35 @@ def _align_block(doc_ids: pa.Array, texts: pa.Array, tokenizers: TokenizerPair,
     lists = split_words(texts)
     coded = lists.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
-    words = AlignedWords(coded.dictionary, tokenizers)
     offsets = _offsets(pc.list_value_length(lists).to_numpy())
-    lost = np.add.reduceat(words.lost[codes], offsets[:-1], dtype=np.int64) > 0 if len(texts) else np.empty(0, bool)
+    starts = range(0, len(coded.dictionary), WORDS_AT_ONCE)
+    words = [align_words(coded.dictionary.slice(at, WORDS_AT_ONCE), tokenizers) for at in starts]
+    word_sizes, shown_words = np.concatenate([w.sizes for w in words], axis=1), pa.concat_arrays([w.shown for w in words])
+    n_links = np.concatenate([np.bincount(w.links.column("word").to_numpy(), minlength=len(w.lost)) for w in words])
+    first_link = _offsets(n_links)
+    linked = pa.chunked_array([c for w in words for c in w.links.column("pair").chunks], pa.int64()).combine_chunks().dictionary_encode()
+    pairs, link_pair = linked.dictionary.to_numpy(), linked.indices.to_numpy()
+    link_weight = np.concatenate([w.links.column("links_sum").to_numpy() for w in words])
     # An empty text is one empty word; it has no tokens.
+    lost = np.add.reduceat(np.concatenate([w.lost for w in words])[codes], offsets[:-1], dtype=np.int64) > 0
     lost |= pc.equal(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    counts = np.add.reduceat(words.sizes[:, codes], offsets[:-1], axis=1) * ~lost
+    counts = np.stack([np.add.reduceat(sizes[codes], offsets[:-1]) for sizes in word_sizes]) * ~lost
 
     digests: list[str] = []
     sizes, places, weights = [], [], []
-    documents = np.zeros(len(words.pairs), np.int64)
+    documents = np.zeros(len(pairs), np.int64)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + WORDS_AT_ONCE, side="right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + 4 * WORDS_AT_ONCE, side="right")) - 1)
         part = codes[offsets[at] : offsets[to]]
-        shown = _joined(words.shown.take(pa.array(part)), offsets[at : to + 1] - offsets[at], ";")
+        shown = _joined(shown_words.take(pa.array(part)), offsets[at : to + 1] - offsets[at], ";")
         digests += ["" if x else hashlib.sha256(s.as_buffer()).hexdigest() for s, x in zip(shown, lost[at:to])]
-        first, n = words.of_word[part], np.diff(words.of_word)[part]
+        first, n = first_link[part], n_links[part]
         link = np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
         document = np.repeat(np.repeat(np.arange(to - at), np.diff(offsets[at : to + 1])), n)
         used = ~lost[at:to][document]
         held = (
-            pa.table({"key": (document[used] << 32) | words.places[link[used]], "links": words.weights[link[used]]})
+            pa.table({"key": (document[used] << 32) | link_pair[link[used]], "links": link_weight[link[used]]})
             .group_by("key", use_threads=False)
             .aggregate([("links", "sum")])
         )
@@ -219,14 +251,14 @@ def _align_block(doc_ids: pa.Array, texts: pa.Array, tokenizers: TokenizerPair,
         weights.append(held.column("links_sum").to_numpy()[order].astype("<i8"))
         at = to
     # Words of texts that have no tokens may leave pairs that no document holds.
-    pairs = [pa.array(words.pairs >> 32, pa.int32()), pa.array(words.pairs & 0xFFFFFFFF, pa.int32()), pa.array(documents)]
+    columns = [pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()), pa.array(documents)]
     row = [
         pa.array([block]),
         _one(doc_ids),
         pa.array([counts.astype("<i8").tobytes()]),
         _one(pa.array(digests, pa.string())),
         *(pa.array([b"".join(x.tobytes() for x in column)], pa.binary()) for column in (sizes, places, weights)),
-        _one(pa.StructArray.from_arrays(pairs, fields=list(_PAIR))),
+        _one(pa.StructArray.from_arrays(columns, fields=list(_PAIR))),
     ]
     return pa.RecordBatch.from_arrays(row, schema=_BLOCK_SCHEMA)
 

@@ -5,11 +5,15 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from folio.llm import alignment
 
 FOLDER = os.environ["TOKENIZER_DIR"]
+BYTES = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
+BYTES.encode_special_tokens = True
 
 # Made up for the test: white space of all kinds, marks that a tokenizer may
 # change, names of special tokens and of bytes.
@@ -25,7 +29,7 @@ def tokenizers():
 def token_bytes(tokenizers, text):
     """Ids and bytes of both tokenizers; none if the text isn't given back."""
     spaced = (" " + (text or "")).encode()
-    encoded = tokenizers.a.encode(spaced.decode(), add_special_tokens=False)
+    encoded = BYTES.encode(spaced.decode(), add_special_tokens=False)
     a, at = [], 0
     for i in encoded.ids:
         a.append((i, spaced[at : at + int(tokenizers.a_sizes[i])]))
@@ -68,14 +72,12 @@ def expected(tokenizers, rows):
 
 
 def test_words_are_encoded_alike_in_any_context(tokenizers):
-    import pyarrow as pa
-
     rng = random.Random(5)
     texts = ["".join(rng.choices([p for p in PARTS if p != "▁"], k=rng.randint(1, 12))) for _ in range(3000)]
     for text, words in zip(texts, alignment.split_words(pa.array(texts)).to_pylist()):
         assert " ".join(words) == text
-        a, b = tokenizers.encode(words)
-        assert a.flatten().to_pylist() == tokenizers.a.encode(" " + text, add_special_tokens=False).ids
+        a, b = tokenizers.encode(pa.array(words))
+        assert a.flatten().to_pylist() == BYTES.encode(" " + text, add_special_tokens=False).ids
         assert b.flatten().to_pylist() == tokenizers.b.encode(text)
 
 
