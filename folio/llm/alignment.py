@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from folio.llm.batches import read_table, task_ids, text_slices
 from folio.workspace import scratch_path
 
-BLOCK_BYTES = 12 << 20  # of text whose words are encoded and aligned together
+BLOCK_BYTES = 6 << 20  # of text whose words are encoded and aligned together
 WORDS_AT_ONCE = 1 << 16  # distinct words encoded in one go
 
 #: A space with white space, a control character or nothing beside it.
@@ -286,6 +286,9 @@ def _align(definition: str, model: bytes, block_bytes: int):
                 held, size = [], 0
         if held:
             yield block()
+        held = []
+        # The Python worker lives on and may next run work that needs the memory.
+        pa.default_memory_pool().release_unused()
 
     return align
 
