@@ -107,12 +107,11 @@ def _pack_texts(definition: str, capacity: int):
         end = np.array([END_ID], "<u4").tobytes()
         rows: list[tuple] = []
         for batch in text_slices(batches):
-            for doc_id, ids in zip(batch.column(0).to_pylist(), texts.encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), texts.encode(batch.column(1))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), capacity * ID_BYTES)):
                     part = ids[at : at + capacity * ID_BYTES]
                     rows.append((doc_id, piece, at // ID_BYTES, len(part) // ID_BYTES, zlib.crc32(part), 0))
-        texts.forget()
         if rows:
             columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECE)]
             items = pa.ListArray.from_arrays(

@@ -37,8 +37,11 @@ def slot_loads(slotted: DataFrame) -> dict[int, int]:
     return dict(slotted.groupBy("virtual_slot").agg(F.sum("size")).collect())
 
 
-def balanced_map(loads: dict[int, int], shards: int = SHARDS, current: dict[int, int] | None = None) -> dict[int, int]:
-    """Shard by slot.
+def balanced_map(
+    loads: dict[int, int], shards: int = SHARDS, current: dict[int, int] | None = None, slots: int = SLOTS
+) -> dict[int, int]:
+    """Shard by slot, for every slot: rows that come later may fall into slots
+    that are empty now.
 
     Without a current map, the largest slots are dealt first, each to the
     smallest shard.  With one, slots stay where they are, except those of
@@ -61,6 +64,9 @@ def balanced_map(loads: dict[int, int], shards: int = SHARDS, current: dict[int,
     for slot, size in moving:
         total, placed[slot] = smallest[0]
         heapq.heapreplace(smallest, (total + size, placed[slot]))
+    empty = [slot for slot in range(slots) if slot not in placed]
+    for i, slot in enumerate(empty):
+        placed[slot] = current[slot] if current.get(slot, shards) < shards else i % shards
     return placed
 
 

@@ -102,14 +102,13 @@ def _write_segments(definition: str, segment_tokens: int):
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in text_slices(batches):
-            for doc_id, ids in zip(batch.column(0).to_pylist(), texts.encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), texts.encode(batch.column(1))):
                 doc_ids.append(doc_id)
                 packed.append(ids + end)
                 held += len(ids) // ID_BYTES + 1
                 if held >= segment_tokens:
                     yield closed()
                     segment, start, held, doc_ids, packed = segment + 1, start + held, 0, [], []
-        texts.forget()
         if doc_ids:
             yield closed()
 

@@ -54,7 +54,7 @@ def test_shards_are_even_and_gapless(spark, make_documents, odd_rows):
     rows = odd_rows[:6] + [(100 + i, "x" * (i % 50)) for i in range(2000)]
     slotted = sharding.with_slots(make_documents(rows), slots=256).persist()
     loads = sharding.slot_loads(slotted)
-    first = sharding.balanced_map(loads, 8)
+    first = sharding.balanced_map(loads, 8, slots=256)
     path = tempfile.mkdtemp(prefix="folio-map-")
     placed = sharding.assign_shards(slotted, sharding.save_map(spark, path, first, 1)).collect()
     assert len(placed) == len(rows)
@@ -65,12 +65,22 @@ def test_shards_are_even_and_gapless(spark, make_documents, odd_rows):
     assert max(sizes.values()) < 1.05 * min(sizes.values())
     assert all(sorted(p) == list(range(len(p))) for p in places.values())
     # A further shard takes slots from the others; few move besides.
-    second = sharding.balanced_map(loads, 9, first)
+    second = sharding.balanced_map(loads, 9, first, slots=256)
     assert sum(second[s] != first[s] for s in first) < len(first) / 4
     sharding.save_map(spark, path, second, 2)
     assert dict(map(tuple, sharding.load_map(spark, path, 1).collect())) == first
 
 
+def test_new_rows_fit_a_saved_shard_map(spark, make_documents):
+    old = sharding.with_slots(make_documents([(i, "old") for i in range(50)]))
+    path = tempfile.mkdtemp(prefix="folio-map-")
+    slot_map = sharding.save_map(spark, path, sharding.balanced_map(sharding.slot_loads(old)), 1)
+    new = sharding.with_slots(make_documents([(i, "new") for i in range(1000, 1400)]))
+    placed = sharding.assign_shards(new, slot_map).collect()
+    assert len(placed) == 400
+    assert len({r.shard for r in placed}) == sharding.SHARDS
+
+
 def test_secrets(make_documents):
     # All credentials here are made up for the test.
     key, opaque = "AKIA" + "Z9" * 8, "Ab3+" * 10

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from folio.llm import packing, token_store
 from folio.llm.tokens import TextEncoder, load_definition
@@ -18,9 +19,12 @@ def expected_ids(text, encoder=TextEncoder(load_definition(None))):
 
 def test_encoder_equals_the_tokenizer(odd_rows):
     encoder = TextEncoder(load_definition(None))
-    assert encoder.by_piece and encoder.by_word
+    assert encoder.by_piece and encoder.words
     texts = [t for _, t in odd_rows] + ["a<|endoftext|> <|ENDOFTEXT|>", "ΣΑΣ. İx ½ ǅ ẞ", "éa ́b", "'s. ,.. a.,"]
-    for text, ids in zip(texts, encoder.encode(texts)):
+    rng = random.Random(9)
+    letters = [*"abzAZéÉßÿøñ'.,!9_-", "ﬁ", "İ", "µ", "ª", "×", "e\u0301", " ", "\n", "\xa0", "\x1d", "漢"]
+    texts += ["".join(rng.choices(letters, k=rng.randint(1, 30))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts))):
         assert ids == expected_ids(text)[:-1].tobytes()
 
 
