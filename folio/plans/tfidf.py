@@ -17,8 +17,9 @@ from folio.operators import catalog as cat
 from folio.operators import similarity as sim
 from folio.operators import sketches
 from folio.operators import tfidf as tt
+from folio.operators.as_of import as_of_answers
 from folio.plans.catalog import CATALOG_CTE, CORPUS_CTE, catalog, corpus, ebooks
-from folio.sources.tables import check_unique_file_names, read_corpus, read_table
+from folio.sources.tables import check_unique_file_names, read_corpus, read_table, visible_files
 from folio.workspace import scratch_path
 
 log = logging.getLogger("folio")
@@ -149,6 +150,44 @@ ranked AS (
 )
 SELECT v.request_id, CAST(r.rank AS INTEGER) AS rank, r.file_name, r.similarity
 FROM valid v JOIN ranked r ON r.target = v.target AND r.rank <= v.k"""
+AS_OF_SIMILARITY_ANSWERS_SQL = f"""WITH {TERMS_CTE},
+arrivals AS (SELECT DISTINCT file_name, ingested_at FROM ebooks SEMI JOIN corpus USING (file_name)),
+asked AS (
+  SELECT r.request_id, r.target_file AS target, coalesce(r.k, 5) AS k, r.requested_at
+  FROM similarity_requests r JOIN arrivals a ON a.file_name = r.target_file AND a.ingested_at <= r.requested_at
+  WHERE coalesce(r.k, 5) >= 1
+),
+present AS (
+  SELECT q.request_id, q.target, a.file_name, count(*) OVER (PARTITION BY q.request_id) AS n
+  FROM asked q JOIN arrivals a ON a.ingested_at <= q.requested_at
+),
+then_idf AS (
+  SELECT p.request_id, t.term, ln(any_value(p.n) / (count(*) + 1)) AS idf
+  FROM present p JOIN tf t USING (file_name) GROUP BY p.request_id, t.term
+),
+then_weights AS (
+  SELECT p.request_id, p.target, p.file_name, t.term, t.tf * i.idf AS w
+  FROM present p JOIN tf t USING (file_name) JOIN then_idf i ON i.request_id = p.request_id AND i.term = t.term
+),
+then_norms AS (SELECT request_id, file_name, sqrt(sum(w * w)) AS norm FROM then_weights GROUP BY request_id, file_name),
+then_dots AS (
+  SELECT d.request_id, d.file_name, sum(d.w * q.w) AS dot
+  FROM then_weights d JOIN then_weights q ON q.request_id = d.request_id AND q.file_name = d.target AND q.term = d.term
+  GROUP BY d.request_id, d.file_name
+),
+scores AS (
+  SELECT p.request_id, p.file_name,
+         CASE WHEN d.dot IS NULL OR n.norm * tn.norm = 0 THEN 0.0 ELSE d.dot / (n.norm * tn.norm) END AS similarity
+  FROM present p
+  LEFT JOIN then_dots d ON d.request_id = p.request_id AND d.file_name = p.file_name
+  LEFT JOIN then_norms n ON n.request_id = p.request_id AND n.file_name = p.file_name
+  LEFT JOIN then_norms tn ON tn.request_id = p.request_id AND tn.file_name = p.target
+  WHERE p.file_name <> p.target
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY round(similarity, 6) DESC, file_name) AS rank FROM scores
+)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, file_name, similarity FROM ranked JOIN asked USING (request_id) WHERE rank <= k"""
 DUPLICATE_BOOK_BODIES_SQL = f"""WITH {TERMS_CTE},
 norm AS (
   SELECT file_name,
@@ -305,6 +344,14 @@ def similarity_request_answers(spark: SparkSession, data_dir: str, output_dir: s
     return sim.answer_requests(m["weights"], m["norms"], m["corpus"], requests)
 
 
+def as_of_similarity_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every queued request from the books that had arrived when it was
+    made, with the document frequencies of that moment."""
+    files = visible_files(ebooks(spark, data_dir), ("file_name", "ingested_at"))
+    requests = read_table(spark, data_dir, "similarity_requests")
+    return as_of_answers(term_frequency(spark, data_dir), files, requests)
+
+
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct(content_terms(spark, data_dir), "term", "vocabulary_size_estimate")
 
