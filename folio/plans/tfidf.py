@@ -17,7 +17,7 @@ from folio.operators import catalog as cat
 from folio.operators import similarity as sim
 from folio.operators import sketches
 from folio.operators import tfidf as tt
-from folio.operators.as_of import as_of_answers
+from folio.operators.as_of import as_of_answers, present_answers
 from folio.plans.catalog import CATALOG_CTE, CORPUS_CTE, catalog, corpus, ebooks
 from folio.sources.tables import check_unique_file_names, read_corpus, read_table, visible_files
 from folio.workspace import scratch_path
@@ -339,9 +339,9 @@ def similarity_request_answers(spark: SparkSession, data_dir: str, output_dir: s
     quarantine table (``<output_dir>/quarantine``) with their reason."""
     out = output_dir or scratch_path(spark, "request-answers")
     requests = read_table(spark, data_dir, "similarity_requests")
-    m = _model(spark, data_dir, reuse=True)
-    sim.request_validation(requests, m["corpus"]).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return sim.answer_requests(m["weights"], m["norms"], m["corpus"], requests)
+    files = visible_files(ebooks(spark, data_dir), ("file_name",))
+    sim.request_validation(requests, files).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return present_answers(term_frequency(spark, data_dir), files, requests)
 
 
 def as_of_similarity_answers(spark: SparkSession, data_dir: str) -> DataFrame:
