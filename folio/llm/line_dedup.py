@@ -1,11 +1,14 @@
 """Lines that repeat across documents, exactly or with a few edits.
 
-Of equal lines only the first occurrence stays.  A line also goes when it is
-within ``edits`` of an earlier one.  To find such pairs, lines are cut into
-``edits + 1`` segments: two lines that close must share one of them, at a
-place that the difference in length narrows down to a few.  Only hashes of
-segments are shuffled; lines meet, and are compared by a banded edit distance,
-only where a segment occurs in different lines.
+Of equal lines only the first occurrence stays.  A line also goes when an
+earlier one nearly equals it.  Edits cut two lines into one more shared segment
+than there are edits, so lines that are close enough share a segment of some
+length.  Only hashes of segments are shuffled; lines meet, and are compared by a
+banded edit distance, only where a segment occurs in different lines.
+
+Short lines are compared by characters, with a fixed number of edits and their
+segments at known places.  Long lines are compared by words, with edits in
+proportion to their length.
 """
 
 from __future__ import annotations
@@ -19,6 +22,12 @@ from folio.workspace import scratch_path
 EDITS = 1
 #: Shorter lines are only compared exactly: one edit may make another word.
 LEAST_CHARS = 20
+#: Edited words allowed in long lines: one for every so many words.
+WORDS_PER_EDIT = 10
+#: Long lines that are close enough share at least 7 words in a row.  Of every
+#: ``RUN`` neighbouring runs of ``RUN`` words, which those 7 words hold, the run
+#: with the least hash is indexed, so that such lines share an indexed run.
+RUN = 4
 #: Shared segments up to which they are sent to every task (16 bytes each).
 BROADCAST_SEGMENTS = 2_000_000
 
@@ -44,28 +53,91 @@ def _segments(line: Column, length: Column, edits: int) -> Column:
     return F.array(*found)
 
 
-def _near_lines(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
-    """``hash, length`` of the lines within ``edits`` of an earlier one."""
-    found = lines.where(F.col("length") >= least_chars).select("*", F.inline(_segments(F.col("line"), F.col("length"), edits)))
-    path = scratch_path(lines.sparkSession, "segments")
-    (
+def long_words(edits: int) -> int:
+    """Words from which lines are compared by words: ``2 * edits`` of them can be
+    edited, as many as ``edits`` characters can touch, and 7 in a row stay."""
+    return 14 * max(edits, 1) + 7
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _shared_keys(found: DataFrame, own: Column) -> DataFrame:
+    """Keys that occur in different lines, in one of them as ``own``."""
+    shared = _written(
         found.groupBy("key")
-        .agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max("own").alias("own"))
+        .agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max(own).alias("own"))
         .where("low < high and own")
-        .select("key")
-        .write.parquet(path)
+        .select("key"),
+        "segments",
     )
-    shared = lines.sparkSession.read.schema("key long").parquet(path)
-    if shared.count() <= BROADCAST_SEGMENTS:
-        shared = F.broadcast(shared)
+    return F.broadcast(shared) if shared.count() <= BROADCAST_SEGMENTS else shared
+
+
+def _indexed_runs(words: str) -> Column:
+    """Hashes of the indexed runs of a line's words, in the upper 48 bits, and
+    their places in the lower 16."""
+
+    def following(values: str, at: Column) -> list[Column]:
+        return [F.get(values, at + i) for i in range(1, RUN)]
+
+    def run(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, *following(words, at)), 16).bitwiseOR(F.least(at, F.lit(0xFFFF)).cast("long"))
+
+    return F.transform(words, run)
+
+
+def _least_runs(runs: str) -> Column:
+    return F.array_distinct(F.transform(runs, lambda run, at: F.least(run, *(F.get(runs, at + i) for i in range(1, RUN)))))
+
+
+def _word_codes(words: Column) -> Column:
+    """A text with one character for each word, so that its edits are edits of
+    words; one in a million pairs of different words share a character."""
+    code = F.transform(words, lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xF0000)) + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
+
+
+def _near_long_lines(lines: DataFrame, edits: int) -> DataFrame:
+    """``hash, length`` of the long lines that nearly equal an earlier one."""
+    split = lines.where(F.col("n_words") >= long_words(edits)).withColumn("words", F.split("line", " "))
+    place = F.struct("doc_id", "text_hash", "at").alias("first")
+    runs = split.withColumn("runs", _indexed_runs("words")).select("hash", "length", "n_words", place, _least_runs("runs").alias("runs"))
+    found = _written(runs, "runs").select("hash", "length", "n_words", "first", F.explode("runs").alias("run"))
+    found = found.select("*", F.shiftright("run", 16).alias("key"), F.col("run").bitwiseAND(0xFFFF).alias("place")).drop("run")
+    met = _written(
+        found.join(_shared_keys(found, F.lit(True)), "key", "left_semi")
+        .groupBy("key", "place", "hash", "length", "n_words")
+        .agg(F.min("first").alias("first")),
+        "met",
+    )
+    most = f"greatest({2 * edits}, least(x.n_words, y.n_words) div {WORDS_PER_EDIT})"
+    fits = f"x.key = y.key and x.hash != y.hash and abs(x.n_words - y.n_words) <= {most} and abs(x.place - y.place) <= {most}"
+    met = _written(met.alias("x").join(met.alias("y"), F.expr(fits), "left_semi"), "candidates")
+    codes = (
+        split.join(met.select("hash", "length").distinct(), ["hash", "length"], "left_semi")
+        .dropDuplicates(["hash", "length"])
+        .select("hash", "length", _word_codes(F.col("words")).alias("codes"))
+    )
+    met = _written(met.join(codes, ["hash", "length"]), "lines")
+    near = F.expr(f"{fits} and x.first > y.first and levenshtein(x.codes, y.codes, cast({most} as int)) >= 0")
+    return met.alias("x").join(met.alias("y"), near, "left_semi").select("hash", "length").distinct()
+
+
+def _near_short_lines(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
+    """``hash, length`` of the short lines within ``edits`` of an earlier one."""
+    short = lines.where((F.col("length") >= least_chars) & (F.col("n_words") < long_words(edits) + edits))
+    found = short.select("*", F.inline(_segments(F.col("line"), F.col("length"), edits)))
+    shared = _shared_keys(found, F.col("own"))
     met = (
         found.join(shared, "key", "left_semi")
         .groupBy("key", "hash", "length")
         .agg(F.any_value("line").alias("line"), F.min(F.struct("doc_id", "text_hash", "at")).alias("first"), F.max("own").alias("own"))
     )
-    path = scratch_path(lines.sparkSession, "lines")
-    met.write.parquet(path)
-    met = lines.sparkSession.read.parquet(path)
+    met = _written(met, "lines")
 
     def later(x: DataFrame, y: DataFrame) -> DataFrame:
         x, y = x.alias("x"), y.alias("y")
@@ -83,7 +155,10 @@ def deduplicate_lines(documents: DataFrame, edits: int = EDITS, least_chars: int
     Lines end with a line feed and are compared without outer white space.  Of
     equal lines the first stays, in order of ``doc_id`` and then of place; a
     line of at least ``least_chars`` characters also goes if an earlier one is
-    within ``edits`` insertions, deletions or replacements.  Blank lines stay.
+    within ``edits`` insertions, deletions or replacements of characters.  Lines
+    of ``long_words(edits)`` words go if an earlier one is within one edited word for
+    every ten of the shorter line, or twice ``edits`` if that is more.  Blank
+    lines stay.
     All rows and columns stay too: a document made of repeated lines becomes
     empty, and null stays null.  Rows that repeat both id and text are treated
     alike.
@@ -94,9 +169,10 @@ def deduplicate_lines(documents: DataFrame, edits: int = EDITS, least_chars: int
         documents.select("doc_id", text_hash.alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "raw"))
         .select("doc_id", "text_hash", "at", line.alias("line"))
         .withColumns({"hash": F.xxhash64("line"), "length": F.length("line")})
+        .withColumn("n_words", F.col("length") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
     )
     place = F.struct("doc_id", "text_hash", "at")
-    near = _near_lines(lines, edits, least_chars).withColumn("near", F.lit(True))
+    near = _near_short_lines(lines, edits, least_chars).union(_near_long_lines(lines, edits)).distinct().withColumn("near", F.lit(True))
     repeated = (
         lines.where("length > 0")
         .groupBy("hash", "length")
@@ -107,7 +183,7 @@ def deduplicate_lines(documents: DataFrame, edits: int = EDITS, least_chars: int
     )
     stays = F.col("again").isNull() | F.coalesce(F.col("first") == place, F.lit(False))
     edited = (
-        lines.drop("line")
+        lines.drop("line", "n_words")
         .join(repeated, ["hash", "length"], "left")
         .select("doc_id", "text_hash", F.struct("at", stays.alias("stays")).alias("line"))
         .groupBy("doc_id", "text_hash")

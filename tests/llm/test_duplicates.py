@@ -121,3 +121,34 @@ def test_line_dedup_keeps_rows_and_columns(odd, odd_rows):
     assert Counter(r.doc_id for r in rows) == Counter(i for i, _ in odd_rows)
     assert [r.text for r in rows if r.doc_id == 2] == [None]
     assert line_dedup.deduplicate_lines(odd.limit(0)).count() == 0
+
+
+def word_distance(a, b):
+    """Edits between two lists of words, by the full table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_long_lines_with_changed_words_go(make_documents):
+    """Against all pairs; the lines are made up from few words, so that many
+    share runs of words, and altered by up to a fifth."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(60)]
+    lines = [rng.choices(words, k=rng.choice([22, 25, 40, 90, 150])) for _ in range(12)]
+    for _ in range(90):
+        line = list(rng.choice(lines))
+        for _ in range(rng.randint(1, max(2, len(line) // 7))):
+            at = rng.randrange(len(line))
+            line[at : at + rng.randint(0, 1)] = rng.choice([[], ["new"], [rng.choice(words)]])
+        lines.append(line)
+    lines = [line for line in lines if len(line) >= line_dedup.long_words(1) + 1]
+    stay = [
+        all(word_distance(line, e) > max(2, min(len(line), len(e)) // 10) for e in lines[:i]) for i, line in enumerate(lines)
+    ]
+    assert 20 < sum(stay) < len(lines) - 20
+    found = line_dedup.deduplicate_lines(make_documents([(i, " ".join(line)) for i, line in enumerate(lines)])).collect()
+    assert {r.doc_id for r in found if not r.n_removed} == {i for i, s in enumerate(stay) if s}
