@@ -25,11 +25,11 @@ LEAST_CHARS = 20
 #: Edited words allowed in long lines: one for every so many words.
 WORDS_PER_EDIT = 10
 #: Long lines that are close enough share at least 7 words in a row.  Of every
-#: ``RUN`` neighbouring runs of ``RUN`` words, which those 7 words hold, the run
-#: with the least hash is indexed, so that such lines share an indexed run.
+#: ``RUN`` neighbouring words, the run of ``RUN`` words that starts at the one with
+#: the least hash is indexed, so that such lines share an indexed run.
 RUN = 4
-#: Shared segments up to which they are sent to every task (16 bytes each).
-BROADCAST_SEGMENTS = 2_000_000
+#: Keys of segments or lines up to which they are sent to every task (16 bytes each).
+BROADCAST_KEYS = 2_000_000
 
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -65,33 +65,24 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _shared_keys(found: DataFrame, own: Column) -> DataFrame:
-    """Keys that occur in different lines, in one of them as ``own``."""
-    shared = _written(
-        found.groupBy("key")
-        .agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max(own).alias("own"))
-        .where("low < high and own")
-        .select("key"),
-        "segments",
-    )
-    return F.broadcast(shared) if shared.count() <= BROADCAST_SEGMENTS else shared
+def _checked(keys: DataFrame) -> DataFrame:
+    """Written keys, marked for broadcast if they are few enough."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
-def _indexed_runs(words: str) -> Column:
+def _indexed_runs(words: str, hashes: str) -> Column:
     """Hashes of the indexed runs of a line's words, in the upper 48 bits, and
-    their places in the lower 16."""
-
-    def following(values: str, at: Column) -> list[Column]:
-        return [F.get(values, at + i) for i in range(1, RUN)]
-
-    def run(word: Column, at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(word, *following(words, at)), 16).bitwiseOR(F.least(at, F.lit(0xFFFF)).cast("long"))
+    their places in the lower 16, where they start again at 0 in very long lines.
+    ``hashes`` holds the words' own places in the lower 30 bits."""
 
-    return F.transform(words, run)
+    def least(first: Column, at: Column) -> Column:
+        return F.least(first, *(F.get(hashes, at + i) for i in range(1, RUN)))
 
+    def run(least: Column) -> Column:
+        at = least.bitwiseAND(0x3FFFFFFF).cast("int")
+        return F.shiftleft(F.xxhash64(*(F.get(words, at + i) for i in range(RUN))), 16).bitwiseOR(least.bitwiseAND(0xFFFF))
 
-def _least_runs(runs: str) -> Column:
-    return F.array_distinct(F.transform(runs, lambda run, at: F.least(run, *(F.get(runs, at + i) for i in range(1, RUN)))))
+    return F.transform(F.array_distinct(F.transform(hashes, least)), run)
 
 
 def _word_codes(words: Column) -> Column:
@@ -103,22 +94,25 @@ def _word_codes(words: Column) -> Column:
 
 def _near_long_lines(lines: DataFrame, edits: int) -> DataFrame:
     """``hash, length`` of the long lines that nearly equal an earlier one."""
-    split = lines.where(F.col("n_words") >= long_words(edits)).withColumn("words", F.split("line", " "))
     place = F.struct("doc_id", "text_hash", "at").alias("first")
-    runs = split.withColumn("runs", _indexed_runs("words")).select("hash", "length", "n_words", place, _least_runs("runs").alias("runs"))
+    split = lines.where(F.col("n_words") >= long_words(edits)).withColumn("words", F.split("line", " "))
+    hashed = F.transform("words", lambda word, at: F.shiftleft(F.xxhash64(word), 30).bitwiseOR(at.cast("long")))
+    runs = split.withColumn("hashes", hashed).select("hash", "length", "n_words", place, _indexed_runs("words", "hashes").alias("runs"))
     found = _written(runs, "runs").select("hash", "length", "n_words", "first", F.explode("runs").alias("run"))
     found = found.select("*", F.shiftright("run", 16).alias("key"), F.col("run").bitwiseAND(0xFFFF).alias("place")).drop("run")
+    shared = _written(found.groupBy("key").count().where("count > 1").select("key"), "segments")
     met = _written(
-        found.join(_shared_keys(found, F.lit(True)), "key", "left_semi")
+        found.join(_checked(shared), "key", "left_semi")
         .groupBy("key", "place", "hash", "length", "n_words")
         .agg(F.min("first").alias("first")),
         "met",
     )
     most = f"greatest({2 * edits}, least(x.n_words, y.n_words) div {WORDS_PER_EDIT})"
-    fits = f"x.key = y.key and x.hash != y.hash and abs(x.n_words - y.n_words) <= {most} and abs(x.place - y.place) <= {most}"
+    fits = f"x.key = y.key and x.hash != y.hash and abs(x.n_words - y.n_words) <= {most}"
+    fits += f" and pmod(x.place - y.place + {most}, 65536) <= 2 * {most}"
     met = _written(met.alias("x").join(met.alias("y"), F.expr(fits), "left_semi"), "candidates")
     codes = (
-        split.join(met.select("hash", "length").distinct(), ["hash", "length"], "left_semi")
+        split.join(_checked(_written(met.select("hash", "length").distinct(), "hashes")), ["hash", "length"], "left_semi")
         .dropDuplicates(["hash", "length"])
         .select("hash", "length", _word_codes(F.col("words")).alias("codes"))
     )
@@ -131,7 +125,13 @@ def _near_short_lines(lines: DataFrame, edits: int, least_chars: int) -> DataFra
     """``hash, length`` of the short lines within ``edits`` of an earlier one."""
     short = lines.where((F.col("length") >= least_chars) & (F.col("n_words") < long_words(edits) + edits))
     found = short.select("*", F.inline(_segments(F.col("line"), F.col("length"), edits)))
-    shared = _shared_keys(found, F.col("own"))
+    shared = (
+        found.groupBy("key")
+        .agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max("own").alias("own"))
+        .where("low < high and own")
+        .select("key")
+    )
+    shared = _checked(_written(shared, "segments"))
     met = (
         found.join(shared, "key", "left_semi")
         .groupBy("key", "hash", "length")
