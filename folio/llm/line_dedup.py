@@ -8,15 +8,19 @@ banded edit distance, only where a segment occurs in different lines.
 
 Short lines are compared by characters, with a fixed number of edits and their
 segments at known places.  Long lines are compared by words, with edits in
-proportion to their length.
+proportion to their length; Arrow kernels hash their words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.batches import read_table
+from folio.llm.batches import read_table, text_slices
 from folio.workspace import scratch_path
 
 EDITS = 1
@@ -28,6 +32,7 @@ WORDS_PER_EDIT = 10
 #: ``RUN`` neighbouring words, the run of ``RUN`` words that starts at the one with
 #: the least hash is indexed, so that such lines share an indexed run.
 RUN = 4
+SLICE_BYTES = 1 << 20  # hashing takes some forty times the text's memory
 #: Keys of segments or lines up to which they are sent to every task (16 bytes each).
 BROADCAST_KEYS = 2_000_000
 
@@ -70,19 +75,58 @@ def _checked(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
-def _indexed_runs(words: str, hashes: str) -> Column:
-    """Hashes of the indexed runs of a line's words, in the upper 48 bits, and
-    their places in the lower 16, where they start again at 0 in very long lines.
-    ``hashes`` holds the words' own places in the lower 30 bits."""
-
-    def least(first: Column, at: Column) -> Column:
-        return F.least(first, *(F.get(hashes, at + i) for i in range(1, RUN)))
-
-    def run(least: Column) -> Column:
-        at = least.bitwiseAND(0x3FFFFFFF).cast("int")
-        return F.shiftleft(F.xxhash64(*(F.get(words, at + i) for i in range(RUN))), 16).bitwiseOR(least.bitwiseAND(0xFFFF))
-
-    return F.transform(F.array_distinct(F.transform(hashes, least)), run)
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def _word_hashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of non-empty lines, which single spaces divide, and the
+    number of the first word of each line."""
+    lines = pa.concat_arrays([lines.cast(pa.large_binary())])
+    offsets = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset : lines.offset + len(lines) + 1]
+    letters = np.frombuffer(lines.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    first = np.zeros(len(letters), bool)
+    first[1:] = letters[:-1] == ord(" ")
+    first[offsets[:-1] - offsets[0]] = True
+    starts = np.flatnonzero(first)
+    sizes = np.diff(starts, append=len(letters))
+    powers = np.full(sizes.max(), 0x100000001B3, np.uint64).cumprod(dtype=np.uint64)
+    values = powers[np.arange(len(letters)) - np.repeat(starts, sizes)]
+    values *= np.where(letters == ord(" "), 0, letters)
+    return _mixed(np.add.reduceat(values, starts)), np.searchsorted(starts, offsets[:-1] - offsets[0])
+
+
+def _indexed_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, place, hash, n_words`` of the indexed runs of long lines."""
+    for part in (p for b in batches for p in text_slices([b], "line", SLICE_BYTES)):
+        if not part.num_rows:
+            continue
+        words, firsts = _word_hashes(part.column("line"))
+        sizes = np.diff(firsts, append=len(words))
+        line = np.repeat(np.arange(len(sizes)), sizes)
+        windows = len(words) - RUN + 1
+        least = np.arange(windows)
+        for i in range(1, RUN):
+            other = np.arange(i, windows + i)
+            least = np.where(words[other] < words[least], other, least)
+        # Neither the windows nor the runs go past the end of a line.
+        least = np.unique(least[line[:windows] == line[RUN - 1 :]])
+        least = least[least < windows]
+        least = least[line[least] == line[least + RUN - 1]]
+        key = np.zeros(len(least), np.uint64)
+        for i in range(RUN):
+            key = _mixed(key + words[least + i])
+        rows = pa.array(line[least])
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(key.view(np.int64)),
+                pa.array((least - firsts[line[least]]).astype(np.int32)),
+                part.column("hash").take(rows),
+                part.column("n_words").take(rows),
+            ],
+            names=["key", "place", "hash", "n_words"],
+        )
 
 
 def _word_codes(words: Column) -> Column:
@@ -94,29 +138,21 @@ def _word_codes(words: Column) -> Column:
 
 def _near_long_lines(lines: DataFrame, edits: int) -> DataFrame:
     """``hash, length`` of the long lines that nearly equal an earlier one."""
-    place = F.struct("doc_id", "text_hash", "at").alias("first")
-    split = lines.where(F.col("n_words") >= long_words(edits)).withColumn("words", F.split("line", " "))
-    hashed = F.transform("words", lambda word, at: F.shiftleft(F.xxhash64(word), 30).bitwiseOR(at.cast("long")))
-    runs = split.withColumn("hashes", hashed).select("hash", "length", "n_words", place, _indexed_runs("words", "hashes").alias("runs"))
-    found = _written(runs, "runs").select("hash", "length", "n_words", "first", F.explode("runs").alias("run"))
-    found = found.select("*", F.shiftright("run", 16).alias("key"), F.col("run").bitwiseAND(0xFFFF).alias("place")).drop("run")
-    shared = _written(found.groupBy("key").count().where("count > 1").select("key"), "segments")
-    met = _written(
-        found.join(_checked(shared), "key", "left_semi")
-        .groupBy("key", "place", "hash", "length", "n_words")
-        .agg(F.min("first").alias("first")),
-        "met",
-    )
+    long = lines.where(F.col("n_words") >= long_words(edits))
+    found = long.select("line", "hash", "n_words").mapInArrow(_indexed_runs, "key long, place int, hash long, n_words int")
+    shared = found.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high").select("key")
+    met = _written(found.join(_checked(_written(shared, "segments")), "key", "left_semi").distinct(), "met")
     most = f"greatest({2 * edits}, least(x.n_words, y.n_words) div {WORDS_PER_EDIT})"
     fits = f"x.key = y.key and x.hash != y.hash and abs(x.n_words - y.n_words) <= {most}"
-    fits += f" and pmod(x.place - y.place + {most}, 65536) <= 2 * {most}"
+    fits += f" and abs(x.place - y.place) <= {most}"
     met = _written(met.alias("x").join(met.alias("y"), F.expr(fits), "left_semi"), "candidates")
     codes = (
-        split.join(_checked(_written(met.select("hash", "length").distinct(), "hashes")), ["hash", "length"], "left_semi")
-        .dropDuplicates(["hash", "length"])
-        .select("hash", "length", _word_codes(F.col("words")).alias("codes"))
+        long.join(_checked(_written(met.select("hash").distinct(), "hashes")), "hash", "left_semi")
+        .groupBy("hash", "length")
+        .agg(F.any_value("line").alias("line"), F.min(F.struct("doc_id", "text_hash", "at")).alias("first"))
+        .select("hash", "length", "first", _word_codes(F.split("line", " ")).alias("codes"))
     )
-    met = _written(met.join(codes, ["hash", "length"]), "lines")
+    met = _written(met.join(codes, "hash"), "lines")
     near = F.expr(f"{fits} and x.first > y.first and levenshtein(x.codes, y.codes, cast({most} as int)) >= 0")
     return met.alias("x").join(met.alias("y"), near, "left_semi").select("hash", "length").distinct()
 
