@@ -6,9 +6,11 @@ than there are edits, so lines that are close enough share a segment of some
 length.  Only hashes of segments are shuffled; lines meet, and are compared by a
 banded edit distance, only where a segment occurs in different lines.
 
-Short lines are compared by characters, with a fixed number of edits and their
-segments at known places.  Long lines are compared by words, with edits in
-proportion to their length; Arrow kernels hash their words.
+Lines are compared by characters, with a fixed number of edits and their
+segments at known places.  With ``by_words``, long lines are compared by words
+instead, with edits in proportion to their length; Arrow kernels hash their words.
+That finds lines with changed words, but compares all lines that share a run of
+words: thousands of altered copies of one line take very long.
 """
 
 from __future__ import annotations
@@ -157,10 +159,9 @@ def _near_long_lines(lines: DataFrame, edits: int) -> DataFrame:
     return met.alias("x").join(met.alias("y"), near, "left_semi").select("hash", "length").distinct()
 
 
-def _near_short_lines(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
-    """``hash, length`` of the short lines within ``edits`` of an earlier one."""
-    short = lines.where((F.col("length") >= least_chars) & (F.col("n_words") < long_words(edits) + edits))
-    found = short.select("*", F.inline(_segments(F.col("line"), F.col("length"), edits)))
+def _near_lines(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
+    """``hash, length`` of the lines within ``edits`` of an earlier one."""
+    found = lines.where(F.col("length") >= least_chars).select("*", F.inline(_segments(F.col("line"), F.col("length"), edits)))
     shared = (
         found.groupBy("key")
         .agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max("own").alias("own"))
@@ -185,14 +186,16 @@ def _near_short_lines(lines: DataFrame, edits: int, least_chars: int) -> DataFra
     return later(met, own).unionByName(later(own, met)).select("hash", "length").distinct()
 
 
-def deduplicate_lines(documents: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+def deduplicate_lines(
+    documents: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS, by_words: bool = False
+) -> DataFrame:
     """``documents`` without repeated lines, with ``n_lines`` and ``n_removed``.
 
     Lines end with a line feed and are compared without outer white space.  Of
     equal lines the first stays, in order of ``doc_id`` and then of place; a
     line of at least ``least_chars`` characters also goes if an earlier one is
-    within ``edits`` insertions, deletions or replacements of characters.  Lines
-    of ``long_words(edits)`` words go if an earlier one is within one edited word for
+    within ``edits`` insertions, deletions or replacements of characters.  With
+    ``by_words``, lines of ``long_words(edits)`` words also go if an earlier one is within one edited word for
     every ten of the shorter line, or twice ``edits`` if that is more.  Blank
     lines stay.
     All rows and columns stay too: a document made of repeated lines becomes
@@ -208,7 +211,12 @@ def deduplicate_lines(documents: DataFrame, edits: int = EDITS, least_chars: int
         .withColumn("n_words", F.col("length") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
     )
     place = F.struct("doc_id", "text_hash", "at")
-    near = _near_short_lines(lines, edits, least_chars).union(_near_long_lines(lines, edits)).distinct().withColumn("near", F.lit(True))
+    if by_words:
+        short = lines.where(F.col("n_words") < long_words(edits) + edits)
+        near = _near_lines(short, edits, least_chars).union(_near_long_lines(lines, edits)).distinct()
+    else:
+        near = _near_lines(lines, edits, least_chars)
+    near = near.withColumn("near", F.lit(True))
     repeated = (
         lines.where("length > 0")
         .groupBy("hash", "length")

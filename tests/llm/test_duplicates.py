@@ -150,5 +150,6 @@ def test_long_lines_with_changed_words_go(make_documents):
         all(word_distance(line, e) > max(2, min(len(line), len(e)) // 10) for e in lines[:i]) for i, line in enumerate(lines)
     ]
     assert 20 < sum(stay) < len(lines) - 20
-    found = line_dedup.deduplicate_lines(make_documents([(i, " ".join(line)) for i, line in enumerate(lines)])).collect()
+    documents = make_documents([(i, " ".join(line)) for i, line in enumerate(lines)])
+    found = line_dedup.deduplicate_lines(documents, by_words=True).collect()
     assert {r.doc_id for r in found if not r.n_removed} == {i for i, s in enumerate(stay) if s}
