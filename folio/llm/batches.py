@@ -11,12 +11,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 4 << 20
+#: Rows in a Parquet row group where each holds megabytes.
+LARGE_ROWS = 4
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_large_rows(rows: DataFrame, path: str) -> None:
+    """Write rows of up to some megabytes each as Parquet.
+
+    Readers take the rows of a row group into memory together, and Parquet
+    fills a group with 100 rows before it first looks at their size.  Groups of
+    a few rows keep memory independent of the size of a partition.
+    """
+    rows.write.option("parquet.block.row.count.limit", LARGE_ROWS).parquet(path)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:

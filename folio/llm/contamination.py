@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.batches import read_table, task_ids, text_slices
+from folio.llm.batches import read_table, task_ids, text_slices, write_large_rows
 from folio.workspace import scratch_path
 
 WINDOW = 13
@@ -76,7 +76,7 @@ def write_index(documents: DataFrame, path: str) -> None:
     Repeated rows are indexed each; other columns are ignored.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    rows.mapInArrow(_index, _INDEX).write.parquet(path)
+    write_large_rows(rows.mapInArrow(_index, _INDEX), path)
 
 
 class _Phrases:
