@@ -7,6 +7,8 @@ import tempfile
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from folio.llm import contamination, language, quality, secrets, sharding
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -40,6 +42,18 @@ def test_contamination_equals_brute_force(spark, make_documents, odd_rows, monke
     assert not any(r.n_hit for r in contamination.contamination(make_documents(rows), benchmark.limit(0)).collect())
 
 
+def test_word_index_has_small_row_groups(spark, tmp_path):
+    rows = spark.range(0, 20, 1, 1).selectExpr("id as doc_id", "concat('text ', id) as text")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)  # one segment for each text
+    try:
+        contamination.write_index(rows, str(tmp_path / "index"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    found = [pq.ParquetFile(f).metadata for f in (tmp_path / "index").glob("*.parquet")]
+    groups = [m.row_group(i).num_rows for m in found for i in range(m.num_row_groups)]
+    assert sum(groups) == 20 and max(groups) <= 4
+
+
 def test_tolerance_finds_altered_passages(spark, make_documents):
     documents = make_documents([(1, "one two three extra four five six"), (2, "six five four three two one")])
     items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
