@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from folio.llm.batches import read_table, task_ids, text_slices
+from folio.llm.batches import read_table, task_ids, text_slices, write_large_rows
 from folio.workspace import scratch_path
 
 BLOCK_BYTES = 6 << 20  # of text whose words are encoded and aligned together
@@ -336,7 +336,7 @@ def align_tokenizers(
         model = f.read()
     path = scratch_path(spark, "alignment")
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text"))
-    rows.mapInArrow(_align(definition, model, block_bytes), _BLOCKS).write.parquet(path)
+    write_large_rows(rows.mapInArrow(_align(definition, model, block_bytes), _BLOCKS), path)
     blocks = spark.read.schema(_BLOCKS).parquet(path)
     partial = blocks.select("block", F.posexplode("pairs").alias("place", "pair")).select("block", "place", "pair.*")
     # At most one row for each id of B in a window.

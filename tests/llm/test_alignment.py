@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -95,3 +96,17 @@ def test_alignment_equals_its_definition(make_documents, tokenizers, odd_rows, b
 def test_alignment_of_an_empty_table(odd):
     aligned, pairs = alignment.align_tokenizers(odd.limit(0))
     assert aligned.count() == 0 and pairs.count() == 0
+
+
+def test_blocks_have_small_row_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alignment, "scratch_path", lambda spark, name: str(tmp_path / name))
+    rows = spark.range(0, 20, 1, 1).selectExpr("id as doc_id", "concat('text ', id) as text")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)  # with the size below, one block for each text
+    try:
+        aligned, _ = alignment.align_tokenizers(rows, block_bytes=1)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    found = [pq.ParquetFile(f).metadata for f in (tmp_path / "alignment").glob("*.parquet")]
+    groups = [m.row_group(i).num_rows for m in found for i in range(m.num_row_groups)]
+    assert sum(groups) == 20 and max(groups) <= 4
+    assert aligned.count() == 20
