@@ -33,7 +33,7 @@ from folio.llm.batches import read_table, task_ids, text_slices, write_large_row
 from folio.workspace import scratch_path
 
 BLOCK_BYTES = 6 << 20  # of text whose words are encoded and aligned together
-WORDS_AT_ONCE = 1 << 16  # distinct words encoded in one go
+WORDS_AT_ONCE = 1 << 13  # distinct words encoded in one go
 
 #: A space with white space, a control character or nothing beside it.
 _UNSAFE_SPACE = r"(^|[\s\pZ\pC]) | ([\s\pZ\pC]|$)"
@@ -77,8 +77,9 @@ class TokenizerPair:
         hidden = [b for b in range(256) if b not in shown]
         # Byte-level vocabularies write each byte as one visible character.
         byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        ids = json.loads(definition)["model"]["vocab"]
-        merges = [ids["".join(m if isinstance(m, list) else m.split(" "))] for m in json.loads(definition)["model"]["merges"]]
+        stated = json.loads(definition)["model"]
+        ids = stated["vocab"]
+        merges = [ids["".join(m if isinstance(m, list) else m.split(" "))] for m in stated["merges"]]
         if merges != sorted(merges):
             raise ValueError("the tokenizer doesn't number its tokens in the order of its merges")
         merged = set(merges)
@@ -228,7 +229,7 @@ def _align_block(doc_ids: pa.Array, texts: pa.Array, tokenizers: TokenizerPair,
     documents = np.zeros(len(pairs), np.int64)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + 4 * WORDS_AT_ONCE, side="right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + 8 * WORDS_AT_ONCE, side="right")) - 1)
         part = codes[offsets[at] : offsets[to]]
         shown = _joined(shown_words.take(pa.array(part)), offsets[at : to + 1] - offsets[at], ";")
         digests += ["" if x else hashlib.sha256(s.as_buffer()).hexdigest() for s, x in zip(shown, lost[at:to])]
@@ -284,6 +285,8 @@ def _align(definition: str, model: bytes, block_bytes: int):
             if size >= block_bytes:
                 yield block()
                 held, size = [], 0
+                # Several workers and Spark share an executor's memory.
+                pa.default_memory_pool().release_unused()
         if held:
             yield block()
         held = []

@@ -110,3 +110,23 @@ def test_blocks_have_small_row_groups(spark, tmp_path, monkeypatch):
     groups = [m.row_group(i).num_rows for m in found for i in range(m.num_row_groups)]
     assert sum(groups) == 20 and max(groups) <= 4
     assert aligned.count() == 20
+
+
+def test_words_are_aligned_in_small_slices(tokenizers, monkeypatch):
+    """The memory of a task follows the slice, and the result doesn't."""
+    texts = pa.array([" ".join(f"{7919 * i % 100003:x}" for i in range(at, at + 500)) for at in range(0, 20000, 500)])
+    sizes, align_words = [], alignment.align_words
+
+    def noted(words, pair):
+        sizes.append(len(words))
+        return align_words(words, pair)
+
+    def block():
+        row = alignment._align_block(pa.array(range(len(texts))), texts, tokenizers, 0).to_pylist()[0]
+        return row["counts"], row["digests"], sorted(map(tuple, (p.values() for p in row["pairs"])))
+
+    monkeypatch.setattr(alignment, "align_words", noted)
+    sliced = block()
+    assert max(sizes) <= 10_000 < sum(sizes)
+    monkeypatch.setattr(alignment, "WORDS_AT_ONCE", 1 << 20)
+    assert block() == sliced
