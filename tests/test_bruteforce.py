@@ -255,6 +255,36 @@ def test_classifier_held_out_accuracy(spark):
     assert accuracy >= 0.95
 
 
+def test_classifier_scores_every_label_in_blocks(spark, monkeypatch):
+    """Small blocks give the label and confidence of plain naive Bayes."""
+    from folio.operators import models as operators
+
+    monkeypatch.setattr(operators, "DOCUMENT_ENTRIES", 20)
+    monkeypatch.setattr(operators, "LABEL_ENTRIES", 20)
+    known = [(f"label{i % 9}", [f"t{(i * j + i % 9) % 23}" for j in range(1, 8)]) for i in range(40)]
+    asked = [(f"{i}.txt", [f"t{i * j % 29}" for j in range(1, 6)]) for i in range(1, 30)] + [("none.txt", []), ("other.txt", ["new"])]
+    got = operators.train_and_predict(
+        spark.createDataFrame(known, "label string, terms array<string>"), spark.createDataFrame(asked, "file_name string, terms array<string>"), "label"
+    )
+    held = {}
+    for label, terms in known:
+        held.setdefault(label, []).append(terms)
+    size = len({t for _, terms in known for t in terms})
+    want = {}  # without known terms: the most frequent label and its share
+    for name, terms in asked:
+        scores = {}
+        for label, texts in held.items():
+            words = [t for text in texts for t in text]
+            if set(words) & set(terms):
+                likelihoods = (math.log((words.count(t) + 0.01) / (len(words) + 0.01 * size)) for t in terms)
+                scores[label] = math.log(len(texts) / len(known)) + sum(likelihoods)
+        top = max(scores.values(), default=0)
+        want[name] = 1 / sum(math.exp(s - top) for s in scores.values()) if scores else 5 / 40
+    rows = got.collect()
+    assert {r.file_name: r.confidence for r in rows} == pytest.approx(want)
+    assert {r.predicted for r in rows if r.file_name in ("none.txt", "other.txt")} == {"label0"}
+
+
 def test_language_fill_covers_every_document(spark, small):
     filled = models.language_classifier(spark, small)
     assert filled.count() == catalog.corpus(spark, small).count()
