@@ -8,6 +8,8 @@ import os
 import tempfile
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -188,6 +190,19 @@ def test_blocks_find_every_pair(spark, monkeypatch):
     assert sorted(nearest) == want
 
 
+def test_vectors_travel_to_few_blocks(spark, monkeypatch):
+    """More vectors make larger blocks before they make more of them, and
+    slices of a block find what a whole one does."""
+    assert allpairs.block_count(150_000, 50_000_000) <= 15
+    terms = pa.array([[i % 5, 5 + i % 3] for i in range(30)], pa.list_(pa.int64()))
+    weights = pa.array([[1.0, 2.0 + i] for i in range(30)], pa.list_(pa.float64()))
+    rows = np.arange(30)
+    (_, whole), = allpairs.cosine_slices(terms, weights, rows, rows, 30)
+    parts = list(allpairs.cosine_slices(terms, weights, rows, rows, 7))
+    assert [len(p) for p, _ in parts] == [7, 7, 7, 7, 2]
+    assert np.array_equal(np.concatenate([s for _, s in parts]), whole)
+
+
 def test_approx_similar_books_against_exact(spark, small):
     scores = {r.file_name: r.similarity for r in tfidf.cosine_to_target(spark, small).collect()}
     exact = sorted(((round(s, 6), n) for n, s in scores.items()), key=lambda x: (-x[0], x[1]))
