@@ -4,17 +4,18 @@ Pipeline: corpus -> bodies (boilerplate stripped) -> content tokens (runs of
 two or more ASCII letters) -> terms (stop words removed) -> term frequency
 -> document frequency and IDF -> weights -> norms.
 
-The corpus arrives hash-partitioned by ``file_name`` (see
-``folio.sources.tables.visible_files``), so every per-document aggregation
-here (term counts, document totals, statistics) runs without another
-shuffle.  Only term-keyed steps (document frequency, the weight join)
-shuffle, with map-side partial aggregation first.
+Each document's tokens are counted and indexed within its own row, so a task
+holds one document's tokens at a time and nothing is shuffled for it.  Only
+term-keyed steps (document frequency, the weight join) shuffle, with map-side
+partial aggregation first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.text import CONTENT_TOKEN_PATTERN, STOP_WORDS, content_tokens as _token_array
@@ -26,11 +27,36 @@ def strip_boilerplate(corpus: DataFrame, text_col: str = "text") -> DataFrame:
     return corpus.select("file_name", _strip(F.col(text_col)).alias("body"))
 
 
+def token_lists(bodies: DataFrame, pattern: str = CONTENT_TOKEN_PATTERN) -> DataFrame:
+    """``file_name, tokens``: the tokens of each document in order."""
+    return bodies.select("file_name", _token_array(F.col("body"), pattern).alias("tokens"))
+
+
 def content_tokens(bodies: DataFrame, pattern: str = CONTENT_TOKEN_PATTERN) -> DataFrame:
     """``file_name, position, term``: one row per token occurrence."""
-    return bodies.select(
-        "file_name", F.posexplode(_token_array(F.col("body"), pattern)).alias("position", "term")
-    ).select("file_name", F.col("position").cast("int").alias("position"), "term")
+    return token_lists(bodies, pattern).select("file_name", F.posexplode("tokens").alias("position", "term")).select(
+        "file_name", F.col("position").cast("int").alias("position"), "term"
+    )
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is read."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _runs(values: Column, term: Callable[[Column], Column], row: Callable[[Column, Column, Column], Column]) -> Column:
+    """``row(sorted values, start, length)`` for each term, where ``term`` reads
+    the term of a value."""
+
+    def of_sorted(ordered: Column) -> Column:
+        places = F.transform(ordered, lambda _, i: i)
+        starts = F.filter(places, lambda i: (i == 0) | (term(F.get(ordered, i)) != term(F.get(ordered, i - 1))))
+        return _once(
+            starts,
+            lambda at: F.transform(at, lambda start, k: row(ordered, start, F.coalesce(F.get(at, k + 1), F.size(ordered)) - start)),
+        )
+
+    return _once(F.sort_array(values), of_sorted)
 
 
 def inverted_index(tokens: DataFrame) -> DataFrame:
@@ -49,12 +75,24 @@ def content_terms(corpus: DataFrame, pattern: str = CONTENT_TOKEN_PATTERN, stop_
     return remove_stop_words(content_tokens(strip_boilerplate(corpus), pattern), stop_words)
 
 
+def term_lists(corpus: DataFrame, pattern: str = CONTENT_TOKEN_PATTERN, stop_words=STOP_WORDS) -> DataFrame:
+    """``file_name, terms``: ``content_terms`` with one row per document."""
+    tokens = token_lists(strip_boilerplate(corpus), pattern)
+    return tokens.select("file_name", F.filter("tokens", lambda t: ~t.isin(list(stop_words))).alias("terms"))
+
+
 def term_frequency(terms: DataFrame) -> DataFrame:
     """``file_name, term, term_count, tf`` with tf relative to the document's
-    total number of terms.  Documents without terms have no rows."""
-    counts = terms.groupBy("file_name", "term").agg(F.count("*").alias("term_count"))
-    total = F.sum("term_count").over(Window.partitionBy("file_name"))
-    return counts.select("file_name", "term", "term_count", (F.col("term_count") / total).alias("tf"))
+    total number of terms, from ``term_lists``.  Documents without terms have
+    no rows."""
+    counted = _runs(
+        F.col("terms"),
+        lambda term: term,
+        lambda ordered, start, length: F.struct(
+            F.get(ordered, start).alias("term"), length.cast("long").alias("term_count"), (length / F.size(ordered)).alias("tf")
+        ),
+    )
+    return terms.select("file_name", F.inline(counted))
 
 
 def document_frequency(tf: DataFrame) -> DataFrame:
@@ -116,7 +154,7 @@ def tfidf_model(corpus: DataFrame, persist: bool = False):
     callers that read them more than once.
     """
     terms = content_terms(corpus)
-    tf = term_frequency(terms)
+    tf = term_frequency(term_lists(corpus))
     if persist:
         tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
     idf = inverse_document_frequency(document_frequency(tf), corpus)

@@ -240,7 +240,7 @@ def content_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tt.term_frequency(tt.content_terms(corpus(spark, data_dir)))
+    return tt.term_frequency(tt.term_lists(corpus(spark, data_dir)))
 
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +253,7 @@ def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus(spark, data_dir)
-    return tt.inverse_document_frequency(tt.document_frequency(tt.term_frequency(tt.content_terms(docs))), docs)
+    return tt.inverse_document_frequency(tt.document_frequency(tt.term_frequency(tt.term_lists(docs))), docs)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:

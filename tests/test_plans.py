@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,3 +59,15 @@ def test_term_counts_reuse_document_partitioning(spark, data):
     exchanges = [line for line in plan.splitlines() if "Exchange" in line and "hashpartitioning" in line]
     by_name = [line for line in exchanges if "hashpartitioning(file_name" in line]
     assert len(by_name) <= 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        tfidf.document_norms,
+    ],
+)
+def test_terms_are_counted_within_documents(spark, data, query):
+    # A table of all terms of all documents of a partition would grow with it.
+    plan = plan_text(query(spark, data))
+    assert not re.search(r"Keys \[2\]: \[file_name#\d+, term#\d+\]", plan)
