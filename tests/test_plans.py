@@ -65,6 +65,7 @@ def test_term_counts_reuse_document_partitioning(spark, data):
     "query",
     [
         tfidf.document_norms,
+        tfidf.book_keywords,
     ],
 )
 def test_terms_are_counted_within_documents(spark, data, query):
