@@ -65,6 +65,7 @@ def test_term_counts_reuse_document_partitioning(spark, data):
     "query",
     [
         tfidf.document_norms,
+        tfidf.cosine_to_target,
         tfidf.tfidf_weights,
         tfidf.book_keywords,
     ],
