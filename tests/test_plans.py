@@ -65,6 +65,7 @@ def test_term_counts_reuse_document_partitioning(spark, data):
     "query",
     [
         tfidf.document_norms,
+        tfidf.inverse_document_frequency,
         tfidf.document_frequency,
         tfidf.cosine_to_target,
         tfidf.tfidf_weights,
