@@ -309,7 +309,7 @@ def language_top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
     docs = corpus(spark, data_dir)
     langs = cat.extract_metadata(docs).where(F.col("language") != "").select("file_name", "language")
-    doc_terms = tt.content_terms(docs).select("file_name", "term").distinct()
+    doc_terms = tt.term_frequency(tt.term_lists(docs)).select("file_name", "term")
     counts = doc_terms.join(langs, "file_name").groupBy("language", "term").agg(F.count("*").alias("doc_count"))
     order = Window.partitionBy("language").orderBy(F.desc("doc_count"), F.asc("term"))
     return (
