@@ -65,6 +65,7 @@ def test_term_counts_reuse_document_partitioning(spark, data):
     "query",
     [
         tfidf.document_norms,
+        tfidf.term_yearly_document_frequency,
         tfidf.language_top_terms,
         tfidf.inverse_document_frequency,
         tfidf.document_frequency,
