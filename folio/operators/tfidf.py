@@ -61,8 +61,17 @@ def _runs(values: Column, term: Callable[[Column], Column], row: Callable[[Colum
 
 def inverted_index(tokens: DataFrame) -> DataFrame:
     """``term, file_name, positions``: the ascending positions of each term in
-    each document."""
-    return tokens.groupBy("term", "file_name").agg(F.array_sort(F.collect_list("position")).alias("positions"))
+    each document of ``token_lists``."""
+    placed = F.transform("tokens", lambda token, i: F.struct(token.alias("term"), i.alias("position")))
+    found = _runs(
+        placed,
+        lambda value: value["term"],
+        lambda ordered, start, length: F.struct(
+            F.get(ordered, start)["term"].alias("term"),
+            F.transform(F.slice(ordered, start + 1, length), lambda value: value["position"]).alias("positions"),
+        ),
+    )
+    return tokens.select("file_name", F.explode(found).alias("found")).select("found.term", "file_name", "found.positions")
 
 
 def remove_stop_words(tokens: DataFrame, stop_words=STOP_WORDS) -> DataFrame:

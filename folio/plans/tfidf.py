@@ -230,7 +230,7 @@ def inverted_index(spark: SparkSession, data_dir: str, output_dir: str | None =
     that can hold it.
     """
     out = output_dir or scratch_path(spark, "inverted-index")
-    index = tt.inverted_index(content_tokens(spark, data_dir))
+    index = tt.inverted_index(tt.token_lists(tt.strip_boilerplate(corpus(spark, data_dir))))
     index.repartitionByRange("term", "file_name").sortWithinPartitions("term", "file_name").write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 

@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from folio.operators import tfidf as tt
 from folio.plans import catalog, influence, lines, tfidf
 from table_checks import sf_dir
 
@@ -78,3 +79,10 @@ def test_terms_are_counted_within_documents(spark, data, query):
     # A table of all terms of all documents of a partition would grow with it.
     plan = plan_text(query(spark, data))
     assert not re.search(r"Keys \[2\]: \[file_name#\d+, term#\d+\]", plan)
+
+
+def test_index_is_built_within_documents(spark):
+    lists = spark.createDataFrame([("a.txt", ["to", "be", "or", "to"]), ("b.txt", [])], "file_name string, tokens array<string>")
+    index = tt.inverted_index(lists)
+    assert "Aggregate" not in plan_text(index)
+    assert sorted(map(tuple, index.collect())) == [("be", "a.txt", [1]), ("or", "a.txt", [2]), ("to", "a.txt", [0, 3])]
