@@ -28,6 +28,8 @@ WINDOW = 13
 WORDS_PER_HIT = 20
 #: Characters of benchmark text that are searched for in one pass.
 BLOCK_CHARS = 8_000_000
+#: Bytes of text in a row of the index, which a task takes into memory whole.
+SEGMENT_BYTES = 1 << 20
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _INDEX = (
@@ -50,7 +52,7 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = task_ids()
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, max_bytes=SEGMENT_BYTES):
         words, doc_words = words_of(batch.column("text"))
         coded = pc.dictionary_encode(words)
         codes = coded.indices.to_numpy()

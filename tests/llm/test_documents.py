@@ -54,6 +54,13 @@ def test_word_index_has_small_row_groups(spark, tmp_path):
     assert sum(groups) == 20 and max(groups) <= 4
 
 
+def test_word_index_has_small_rows(spark, tmp_path):
+    rows = spark.range(0, 8, 1, 1).selectExpr("id as doc_id", "repeat('some words ', 50000) as text")
+    contamination.write_index(rows, str(tmp_path / "index"))
+    sizes = [sum(r.doc_words) for r in spark.read.parquet(str(tmp_path / "index")).collect()]
+    assert sum(sizes) == 8 * 100_000 and max(sizes) <= 200_000
+
+
 def test_tolerance_finds_altered_passages(spark, make_documents):
     documents = make_documents([(1, "one two three extra four five six"), (2, "six five four three two one")])
     items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
