@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.workspace import checkpoint_every
@@ -20,22 +20,32 @@ def passages(books: DataFrame, length: int = 10) -> DataFrame:
     return books.select("author", "release_year", F.explode(runs).alias("passage"))
 
 
-def quotation_counts(found: DataFrame) -> DataFrame:
-    """``author1, author2, passages``: distinct passages in a book of
-    ``author1`` and in a later book of ``author2``.
+def repeated_passages(found: DataFrame) -> DataFrame:
+    """``passage, author, first, last``: the years of each author's books with a
+    passage that books of several authors and years hold.
 
-    Most passages have one author and go first.  Passages with the same
-    authors and years, such as all those of one licence text, are then counted
-    together, so that their authors are paired once.  The authors of a passage
-    are paired in blocks, each pair of blocks by itself.
+    Most passages have one author and go here, so ``found``, which is far larger
+    than the texts, is shuffled once and read once.
     """
-    shared = found.groupBy("passage").agg(F.min("author").alias("_a"), F.max("author").alias("_b")).where("_a != _b")
-    held = (
-        found.join(shared.select("passage"), "passage", "left_semi")
+    alike = Window.partitionBy("passage")
+    ends = {f"_{end.__name__}_{c}": end(c).over(alike) for c in ("author", "release_year") for end in (F.min, F.max)}
+    return (
+        found.withColumns(ends)
+        .where("_min_author != _max_author and _min_release_year < _max_release_year")
         .groupBy("passage", "author")
         .agg(F.min("release_year").alias("first"), F.max("release_year").alias("last"))
     )
-    held = checkpoint_every(held, 0)
+
+
+def quotation_counts(found: DataFrame) -> DataFrame:
+    """``author1, author2, passages``: distinct passages in a book of
+    ``author1`` and in a later book of ``author2``.
+
+    Passages with the same authors and years, such as all those of one licence
+    text, are counted together, so that their authors are paired once.  The
+    authors of a passage are paired in blocks, each pair of blocks by itself.
+    """
+    held = checkpoint_every(repeated_passages(found), 0)
     marks = [F.bit_xor(F.xxhash64(F.lit(seed), "author", "first", "last")).alias(f"mark{seed}") for seed in (1, 2)]
     alike = (
         held.groupBy("passage")

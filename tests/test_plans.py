@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from folio.operators import quotations
 from folio.operators import tfidf as tt
 from folio.plans import catalog, influence, lines, tfidf
 from table_checks import sf_dir
@@ -86,3 +87,11 @@ def test_index_is_built_within_documents(spark):
     index = tt.inverted_index(lists)
     assert "Aggregate" not in plan_text(index)
     assert sorted(map(tuple, index.collect())) == [("be", "a.txt", [1]), ("or", "a.txt", [2]), ("to", "a.txt", [0, 3])]
+
+
+def test_passages_are_shuffled_once(spark):
+    # There are about as many passages as words, each larger than a word.
+    rows = [("a", 1900, "p"), ("b", 1905, "p"), ("b", 1901, "p"), ("a", 1900, "q"), ("a", 1950, "q"), ("a", 1900, "r"), ("b", 1900, "r")]
+    held = quotations.repeated_passages(spark.createDataFrame(rows, "author string, release_year int, passage string"))
+    assert len(re.findall(r"\) Exchange\n", plan_text(held))) == 1
+    assert sorted(map(tuple, held.collect())) == [("p", "a", 1900, 1900), ("p", "b", 1901, 1905)]
