@@ -79,7 +79,8 @@ def near_duplicate_pairs(
 
     Documents with equal sets form one class, and only classes are compared;
     their members are paired in the result alone.  Terms are hashed once, and
-    sets of hashes stand for them from then on.
+    sets of hashes stand for them from then on.  A set travels once for each
+    bucket that it shares, not for each candidate, and pairs are verified there.
     """
     spark = term_sets.sparkSession
     path = scratch_path(spark, "term-sets")
@@ -95,16 +96,19 @@ def near_duplicate_pairs(
         .write.parquet(f"{path}/classes")
     )
     classes = spark.read.parquet(f"{path}/classes")
-    band_keys = F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
-    buckets = classes.select("class", F.posexplode(band_keys).alias("band", "bucket"))
-    a, b = buckets.withColumnRenamed("class", "class_a"), buckets.withColumnRenamed("class", "class_b")
-    candidates = a.join(b, ["band", "bucket"]).where("class_a < class_b").select("class_a", "class_b").distinct()
+    bands_of = F.array(*[F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
+    buckets = classes.select("class", F.explode(bands_of).alias("bucket"))
+    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1").select("bucket")
+    met = buckets.join(crowded, "bucket").groupBy("class").agg(F.collect_list("bucket").alias("buckets"))
+    held = classes.join(met, "class").select(F.explode("buckets").alias("bucket"), "class", "terms")
     inter = F.size(F.array_intersect("ta", "tb"))
     near = (
-        candidates.join(classes.select(F.col("class").alias("class_a"), F.col("terms").alias("ta")), "class_a")
-        .join(classes.select(F.col("class").alias("class_b"), F.col("terms").alias("tb")), "class_b")
+        held.toDF("bucket", "class_a", "ta")
+        .join(held.toDF("bucket", "class_b", "tb"), "bucket")
+        .where("class_a < class_b")
         .select("class_a", "class_b", (inter / (F.size("ta") + F.size("tb") - inter)).alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
+        .distinct()
     )
     equal = classes.where("copies > 1").select(
         F.col("class").alias("class_a"), F.col("class").alias("class_b"), F.lit(1.0).alias("jaccard")

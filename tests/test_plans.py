@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from folio.operators import quotations
+from folio.operators import duplicates, quotations
 from folio.operators import tfidf as tt
 from folio.plans import catalog, influence, lines, tfidf
 from table_checks import sf_dir
@@ -95,3 +95,15 @@ def test_passages_are_shuffled_once(spark):
     held = quotations.repeated_passages(spark.createDataFrame(rows, "author string, release_year int, passage string"))
     assert len(re.findall(r"\) Exchange\n", plan_text(held))) == 1
     assert sorted(map(tuple, held.collect())) == [("p", "a", 1900, 1900), ("p", "b", 1901, 1905)]
+
+
+def test_term_sets_do_not_travel_with_each_candidate(spark):
+    sets = spark.createDataFrame([("a", ["x", "y"]), ("b", ["x", "y", "z"]), ("c", ["q"])], "file_name string, terms array<string>")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(duplicates.near_duplicate_pairs(sets))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and not [row for row in shuffled if "class_a" in row and "class_b" in row and re.search(r"\bt[ab]#", row)]
